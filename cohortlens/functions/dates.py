@@ -10,4 +10,4 @@ def parse_mdy_date(c) -> Column:
     """A DateType value for real ``MM/DD/YYYY`` dates; NULL for missing, malformed or impossible
     dates such as ``02/30/2021``."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, F.lit("MM/dd/yyyy")))
+    return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, "MM/dd/yyyy"))

@@ -261,6 +261,10 @@ ranked AS (
                                  ORDER BY symptom_count DESC, symptom) AS rank
     FROM tables)"""
 
+SYMPTOM_TABLES_SQL = _BASE + _TABLES + """
+SELECT cohort, age_band, symptom, CAST(symptom_count AS BIGINT) AS symptom_count, freq
+FROM tables"""
+
 TOP_SYMPTOMS_SQL = _BASE + _TABLES + """
 SELECT cohort, age_band, symptom, CAST(symptom_count AS BIGINT) AS symptom_count, freq,
        CAST(rank AS INTEGER) AS rank
