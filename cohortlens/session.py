@@ -26,3 +26,13 @@ def results_dir(spark: SparkSession) -> str:
     ``<spark.checkpoint.dir>/cohortlens-results``."""
     d = spark.conf.get(RESULTS_CONF, None)
     return d.rstrip("/") if d else shared_dir(spark) + "/cohortlens-results"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write to the shared folder named in
+    ``spark.checkpoint.dir`` and return that folder."""
+    folder = shared_dir(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder
