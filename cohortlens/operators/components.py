@@ -10,7 +10,7 @@ lost mid-run only costs the current round.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.session import ensure_checkpoint_dir
+from cohortlens.session import cut_lineage
 
 
 def star_edges(nodes: DataFrame, node: str, key_cols) -> DataFrame:
@@ -29,25 +29,20 @@ def star_edges(nodes: DataFrame, node: str, key_cols) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``id, component``: each node of ``edges`` (``src, dst``) with the smallest id of its
     connected component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
     pairs = pairs.where(F.col("a") != F.col("b")).distinct()
-    both = (pairs.select(F.col("a").alias("id"), F.col("b").alias("nbr"))
-            .unionByName(pairs.select(F.col("b").alias("id"), F.col("a").alias("nbr")))
-            .checkpoint())
-    labels = (both.groupBy("id").agg(F.min(F.least("id", "nbr")).alias("label"))
-              .checkpoint())
+    both = cut_lineage(pairs.select(F.col("a").alias("id"), F.col("b").alias("nbr"))
+                       .unionByName(pairs.select(F.col("b").alias("id"), F.col("a").alias("nbr"))))
+    labels = cut_lineage(both.groupBy("id").agg(F.min(F.least("id", "nbr")).alias("label")))
     for _ in range(max_rounds):
         nbr_min = (both.join(labels.select(F.col("id").alias("nbr"), F.col("label").alias("l")),
                              "nbr")
                    .groupBy("id").agg(F.min("l").alias("nbr_label")))
         step = (labels.join(nbr_min, "id")
                 .select("id", F.least("label", "nbr_label").alias("label")))
-        jumped = (step.alias("x")
-                  .join(step.alias("y"), F.col("x.label") == F.col("y.id"))
-                  .select(F.col("x.id").alias("id"), F.col("y.label").alias("label"))
-                  .checkpoint())
+        jumped = cut_lineage(step.alias("x")
+                             .join(step.alias("y"), F.col("x.label") == F.col("y.id"))
+                             .select(F.col("x.id").alias("id"), F.col("y.label").alias("label")))
         changed = (jumped.alias("n").join(labels.alias("o"), "id")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jumped

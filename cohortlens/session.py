@@ -36,3 +36,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return folder
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared folder and return the checkpointed DataFrame.
+
+    The rows are persisted first so the checkpoint writes what was computed instead of
+    computing the plan a second time; the persisted copy is released once the checkpoint
+    files exist. The result survives the loss of any executor.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
