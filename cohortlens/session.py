@@ -12,8 +12,9 @@ RESULTS_CONF = "cohortlens.results.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set in ``spark.checkpoint.dir``."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or else the folder
+    already given to ``SparkContext.setCheckpointDir``."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach "

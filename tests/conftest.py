@@ -11,18 +11,20 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[8]")
+    session = (SparkSession.builder.master("local[8]")
                .appName("cohortlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC"))
-    session = builder.getOrCreate()
-    # Tests run on one machine, so a fresh local folder stands in for the shared one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cohortlens-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.session.timeZone", "UTC")
+               .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Tests run on one machine, so a fresh local folder stands in for the shared one where
+    # the session names none; results always go to a fresh folder of this test run.
+    scratch = tempfile.mkdtemp(prefix="cohortlens-test-")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    session.conf.set("cohortlens.results.dir", os.path.join(scratch, "results"))
     yield session
     session.stop()
 
@@ -35,3 +37,13 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def workdir():
+    return tempfile.mkdtemp(prefix="cohortlens-case-")

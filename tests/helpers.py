@@ -55,3 +55,14 @@ def assert_same(df, con, sql):
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference: spark {g} vs sql {w}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()
