@@ -33,12 +33,16 @@ def parse_decimal(c) -> Column:
 
 
 def parse_age(c) -> Column:
-    """Trimmed text read as a decimal and truncated toward zero, as an int; NULL if unreadable."""
+    """Trimmed text read as a decimal and truncated toward zero, as an int; NULL if unreadable.
+
+    Two regular expressions per value: one validates, one takes the whole-number digits
+    (prefixed with ``0`` so ``".5"`` reads as 0 and an overflow still gives NULL). Callers
+    that test the age more than once should project it into a column first.
+    """
     t = F.trim(_col(c))
-    whole = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
-    # "-.5" and ".5" have no whole digits: they truncate to 0.
-    whole = F.when(whole.rlike(r"[0-9]"), whole).otherwise(F.lit("0"))
-    return F.when(t.rlike(DECIMAL_PATTERN), whole.try_cast("int"))
+    digits = F.concat(F.lit("0"), F.regexp_extract(t, r"^[+-]?([0-9]*)", 1))
+    sign = F.when(t.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    return F.when(t.rlike(DECIMAL_PATTERN), digits.try_cast("int") * sign)
 
 
 def age_band(age, bands=AGE_BANDS) -> Column:

@@ -42,9 +42,11 @@ def cohort_vaccine_counts(vaccines: DataFrame, vaccine_where=None) -> DataFrame:
 
 
 def report_key_counts(reports: DataFrame, key: Column, key_name: str) -> DataFrame:
-    """``VAERS_ID, <key_name>, n_rep``: report rows with a known age per value of ``key``."""
-    return (reports.select("VAERS_ID", parse_age("CAGE_YR").alias("age"), key.alias(key_name))
+    """``VAERS_ID, <key_name>, n_rep``: report rows with a known age per value of ``key``.
+    ``key`` is evaluated over the report columns plus the parsed ``age``."""
+    return (reports.withColumn("age", parse_age("CAGE_YR"))
             .where(F.col("age").isNotNull())
+            .select("VAERS_ID", key.alias(key_name))
             .groupBy("VAERS_ID", key_name).agg(F.count(F.lit(1)).alias("n_rep")))
 
 
@@ -60,12 +62,13 @@ def mention_cube(vaccines: DataFrame, symptoms: DataFrame, reports: DataFrame,
                  vaccine_where=None) -> DataFrame:
     """``cohort, <key_name>, symptom, mentions`` over joined rows with a known age.
 
-    ``key`` is a report-level grouping (the age band by default); NULL keys, NULL symptoms,
+    ``key`` is a report-level grouping over the report columns and the parsed ``age`` (the
+    age band by default); NULL keys, NULL symptoms,
     missing markers and excluded terms are all kept, so ``mentions`` sums to
     ``len(slots)`` times the cohort's joined rows.
     """
     if key is None:
-        key = age_band(parse_age("CAGE_YR"))
+        key = age_band("age")
     v = cohort_vaccine_counts(vaccines, vaccine_where)
     r = report_key_counts(reports, key, key_name)
     s = slot_term_counts(symptoms, slots)

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from cohortlens.functions.age import BAND_NAMES, age_band, parse_age
 from cohortlens.functions.flags import flag_set
 from cohortlens.functions.percent import format_percent, round_percent
+from cohortlens.sources.literal import literal_table
+from pyspark.sql.types import StringType, StructField, StructType
+
+BAND_SCHEMA = StructType([StructField("age_band", StringType())])
 
 
 def covid_rows(vaccines: DataFrame, vax_type: str = "COVID19") -> DataFrame:
@@ -59,7 +63,7 @@ def death_percentage(aligned: DataFrame) -> DataFrame:
 
 def band_frame(spark) -> DataFrame:
     """The four age-band names, so counts can report empty bands as 0."""
-    return spark.createDataFrame([(b,) for b in BAND_NAMES], "age_band string")
+    return literal_table(spark, [(b,) for b in BAND_NAMES], BAND_SCHEMA)
 
 
 def age_band_counts(vaccines, symptoms, reports) -> DataFrame:
@@ -67,7 +71,8 @@ def age_band_counts(vaccines, symptoms, reports) -> DataFrame:
     ``sum over reports of vaccine rows x symptom rows x report rows in the band``."""
     v = covid_rows(vaccines).groupBy("VAERS_ID").agg(F.count(F.lit(1)).alias("n_vax"))
     s = symptoms.groupBy("VAERS_ID").agg(F.count(F.lit(1)).alias("n_sym"))
-    r = (reports.select("VAERS_ID", age_band(parse_age("CAGE_YR")).alias("age_band"))
+    r = (reports.select("VAERS_ID", parse_age("CAGE_YR").alias("age"))
+         .select("VAERS_ID", age_band("age").alias("age_band"))
          .where(F.col("age_band").isNotNull())
          .groupBy("VAERS_ID", "age_band").agg(F.count(F.lit(1)).alias("n_rep")))
     counts = (v.join(s, "VAERS_ID").join(r, "VAERS_ID").groupBy("age_band")

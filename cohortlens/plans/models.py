@@ -21,6 +21,7 @@ from cohortlens.functions.flags import flag_set
 from cohortlens.operators.features import (feature_stages, model_inputs, report_ages,
                                            report_tokens, seeded_split)
 from cohortlens.plans.storage import output_root
+from cohortlens.sources.literal import literal_table
 from cohortlens.sources.published import publish, read_published
 from cohortlens.sources.tables import read_case_tables
 
@@ -28,6 +29,7 @@ from cohortlens.sources.tables import read_case_tables
 PREDICTION_SCHEMA = StructType([StructField("VAERS_ID", LongType()), StructField("split", StringType()),
                                 StructField("died_label", IntegerType()),
                                 StructField("p_died", DoubleType())])
+METRICS_SCHEMA = StructType([StructField("metric", StringType()), StructField("value", DoubleType())])
 IMPUTED_SCHEMA = StructType([StructField("VAERS_ID", LongType()),
                              StructField("age_imputed", IntegerType())])
 
@@ -40,7 +42,7 @@ def _save_model(model, root: str, name: str) -> str:
 
 def _publish_metrics(spark, root, name, metrics: dict):
     rows = [(k, float(v)) for k, v in metrics.items()]
-    publish(spark.createDataFrame(rows, "metric string, value double").coalesce(1), root, name)
+    publish(literal_table(spark, rows, METRICS_SCHEMA), root, name)
 
 
 def death_outcome_classifier(spark: SparkSession, folder: str, seed: int = 7,

@@ -21,6 +21,7 @@ from cohortlens.plans.storage import output_root
 from cohortlens.plans.symptom_tables import (SYMPTOM_TABLES_SQL, TOP_SYMPTOMS_SQL,
                                             symptom_tables_from_cube,
                                             top_symptoms_from_cube)
+from cohortlens.sources.literal import literal_table
 from cohortlens.sources.published import is_published, publish, read_published
 from cohortlens.sources.tables import CaseTables, read_case_tables
 
@@ -41,6 +42,7 @@ VACCINE_RECORDS_SCHEMA = StructType([StructField("VAX_MANU", _S),
                                      StructField("record_count", _L)])
 OUTCOME_STATUS_SCHEMA = StructType([StructField("status", _S), StructField("report_count", _L)])
 AGE_GROUPS_SCHEMA = StructType([StructField("age_band", _S), StructField("row_count", _L)])
+RESULT_COUNTS_SCHEMA = StructType([StructField("result", _S), StructField("rows", _L)])
 
 SYMPTOM_TABLE_COLUMNS = ("cohort", "age_band", "symptom", "symptom_count", "freq")
 TOP_SYMPTOM_COLUMNS = SYMPTOM_TABLE_COLUMNS + ("rank",)
@@ -176,7 +178,7 @@ def publish_all_results(spark: SparkSession, folder: str) -> DataFrame:
         ("publish_age_groups", write_age_groups(t, root)),
     ]
     counts = [(name, df.count()) for name, df in published]
-    return spark.createDataFrame(counts, "result string, rows long")
+    return literal_table(spark, counts, RESULT_COUNTS_SCHEMA)
 
 
 # --- plain-SQL statements ----------------------------------------------------------------

@@ -53,8 +53,8 @@ def onset_bucket(days):
 def onset_interval_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct reports per cohort and days-to-onset bucket."""
     t = read_case_tables(spark, folder)
-    r = (t.reports.select("VAERS_ID", onset_bucket(parse_age("NUMDAYS")).alias("bucket"))
-         .distinct())
+    r = (t.reports.select("VAERS_ID", parse_age("NUMDAYS").alias("days"))
+         .select("VAERS_ID", onset_bucket(F.col("days")).alias("bucket")).distinct())
     return (_covid_cohort_ids(t.vaccines).join(r, "VAERS_ID")
             .groupBy("cohort", "bucket").agg(F.count(F.lit(1)).alias("reports")))
 
@@ -115,8 +115,8 @@ def serious_outcomes_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     serious = F.lit(False)
     for c in SERIOUS_FLAGS:
         serious = serious | flag_set(c)
-    per_id = (r.select("VAERS_ID", age_band(parse_age("CAGE_YR")).alias("age_band"),
-                       serious.alias("serious"))
+    per_id = (r.select("VAERS_ID", parse_age("CAGE_YR").alias("age"), serious.alias("serious"))
+              .select("VAERS_ID", age_band("age").alias("age_band"), "serious")
               .where(F.col("age_band").isNotNull())
               .groupBy("age_band", "VAERS_ID").agg(F.max("serious").alias("serious")))
     counts = per_id.groupBy("age_band").agg(F.count(F.lit(1)).alias("reports"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from cohortlens.sources.csv_io import WRITE_OPTIONS, read_csv
+from cohortlens.sources.literal import literal_table
 
 COMMIT_SCHEMA = StructType([
     StructField("version", StringType()), StructField("format", StringType()),
@@ -53,9 +54,9 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "csv", partition_by=
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version_path(root, name, version))
-    record = spark.createDataFrame(
-        [(version, fmt, rows, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()),
-          sorted(batches) if batches is not None else None)],
+    record = literal_table(
+        spark, [(version, fmt, rows, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()),
+                 sorted(batches) if batches is not None else None)],
         COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{name}/_commits")
     return version
