@@ -13,7 +13,8 @@ from cohortlens.sources.published import publish, read_published
 from cohortlens.sources.schemas import (REPORT_COLUMNS, REPORTS_SCHEMA, SYMPTOMS_SCHEMA,
                                         VACCINES_SCHEMA)
 from cohortlens.sources.tables import REPORTS, SYMPTOMS, VACCINES, read_table
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType, StructField,
+                               StructType)
 
 TYPED_REPORTS_SCHEMA = StructType(REPORTS_SCHEMA.fields + [StructField("age", IntegerType())])
 
@@ -78,23 +79,33 @@ def with_reasons(reports: DataFrame) -> DataFrame:
     return reports.select(*REPORT_COLUMNS, reasons.alias("reasons"))
 
 
+VALIDATED_SCHEMA = StructType(REPORTS_SCHEMA.fields + [
+    StructField("reasons", ArrayType(StringType())), StructField("quarantined", BooleanType())])
+
+
 def quarantine_bad_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows breaking at least one validation rule, with the sorted rule names.
 
-    Publishes three results: the quarantined rows, the clean rows and the count per rule.
-    The rule evaluation is read once and split, so the input is scanned once per output.
+    One pass writes every row once into a table partitioned by ``quarantined``, so the
+    quarantined rows and the clean rows are separate folders of one committed result; the
+    count per rule is published from the (small) quarantined folder.
     """
     root = output_root(spark, folder)
     checked = with_reasons(read_table(spark, folder, REPORTS))
-    bad = checked.where(F.size("reasons") > 0)
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
+    validated = checked.withColumn("quarantined", F.size("reasons") > 0)
+    publish(validated, root, "validated_reports", fmt="parquet", partition_by=("quarantined",))
+    stored = read_published(spark, root, "validated_reports", VALIDATED_SCHEMA, fmt="parquet")
+    bad = stored.where(F.col("quarantined")).drop("quarantined")
     counts = (bad.select(F.explode("reasons").alias("rule")).groupBy("rule")
               .agg(F.count(F.lit(1)).alias("rows")))
-    publish(bad, root, "quarantined_reports", fmt="parquet")
-    publish(clean, root, "clean_reports", fmt="parquet")
     publish(counts.coalesce(1), root, "quarantine_rule_counts")
-    schema = StructType(REPORTS_SCHEMA.fields + [StructField("reasons", ArrayType(StringType()))])
-    return read_published(spark, root, "quarantined_reports", schema, fmt="parquet")
+    return bad
+
+
+def clean_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the last validation that broke no rule."""
+    stored = read_published(spark, root, "validated_reports", VALIDATED_SCHEMA, fmt="parquet")
+    return stored.where(~F.col("quarantined")).drop("reasons", "quarantined")
 
 
 # --- CSV exchange and previews -----------------------------------------------------------

@@ -6,6 +6,8 @@ are partitioned into one folder per cohort and age band, which lets the dashboar
 the band it shows.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
@@ -157,30 +159,45 @@ def dashboard_age_group_view(spark: SparkSession, folder: str, choice: str = "yo
     return read_top_symptoms(spark, root).where(F.col("age_band") == choice)
 
 
-def publish_all_results(spark: SparkSession, folder: str) -> DataFrame:
+def publish_all_results(spark: SparkSession, folder: str, parallelism: int = 4) -> DataFrame:
     """Ingest the three raw tables and publish every dashboard result in one run.
 
-    The mention cube is computed and written once; both symptom results are derived from
-    the written cube. Returns one row per published result with its row count.
+    The mention cube is computed and written once and both symptom results are derived from
+    the written cube. Independent steps are submitted as concurrent Spark jobs, so small
+    results do not leave the cluster idle while they wait their turn. Returns one row per
+    published result with its row count.
     """
     root = output_root(spark, folder)
-    ingest_case_reports(spark, folder)
-    ingest_case_vaccines(spark, folder)
-    ingest_case_symptoms(spark, folder)
     t = read_case_tables(spark, folder)
-    cube = persisted_cube(t, root)
-    published = [
-        ("publish_symptom_tables", write_symptom_tables(cube, root)),
-        ("publish_top_symptoms", write_top_symptoms(cube, root)),
-        ("publish_death_percentages", write_death_percentages(t, root)),
-        ("publish_vaccine_records", write_vaccine_records(t, root)),
-        ("publish_outcome_status", write_outcome_status(t, root)),
-        ("publish_age_groups", write_age_groups(t, root)),
-    ]
-    counts = [(name, df.count()) for name, df in published]
+
+    def counted(write):
+        return lambda: write().count()
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        ingests = [pool.submit(fn, spark, folder) for fn in
+                   (ingest_case_reports, ingest_case_vaccines, ingest_case_symptoms)]
+        cube = pool.submit(persisted_cube, t, root)
+        steps = {
+            "publish_death_percentages": pool.submit(counted(lambda: write_death_percentages(t, root))),
+            "publish_vaccine_records": pool.submit(counted(lambda: write_vaccine_records(t, root))),
+            "publish_outcome_status": pool.submit(counted(lambda: write_outcome_status(t, root))),
+            "publish_age_groups": pool.submit(counted(lambda: write_age_groups(t, root))),
+        }
+        written = cube.result()
+        steps["publish_symptom_tables"] = pool.submit(
+            counted(lambda: write_symptom_tables(written, root)))
+        steps["publish_top_symptoms"] = pool.submit(
+            counted(lambda: write_top_symptoms(written, root)))
+        for f in ingests:
+            f.result()
+        counts = [(name, steps[name].result()) for name in RESULT_ORDER]
     return literal_table(spark, counts, RESULT_COUNTS_SCHEMA)
 
 
+RESULT_ORDER = ("publish_symptom_tables", "publish_top_symptoms", "publish_death_percentages",
+                "publish_vaccine_records", "publish_outcome_status", "publish_age_groups")
+
+
 # --- plain-SQL statements ----------------------------------------------------------------
 
 PUBLISH_SYMPTOM_TABLES_SQL = SYMPTOM_TABLES_SQL
