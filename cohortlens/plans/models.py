@@ -59,7 +59,7 @@ def death_outcome_classifier(spark: SparkSession, folder: str, seed: int = 7,
             .withColumn("split", seeded_split("VAERS_ID", test_fraction, seed)))
     data = model_inputs(rows).withColumn("label", F.col("died_label").cast("double")).cache()
     pipeline = Pipeline(stages=feature_stages(with_age=True) + [
-        LogisticRegression(maxIter=25, regParam=0.01, elasticNetParam=0.0)])
+        LogisticRegression(maxIter=25, regParam=0.01, elasticNetParam=0.0, tol=1e-4)])
     model = pipeline.fit(data.where(F.col("split") == "train"))
     scored = model.transform(data).select(
         "VAERS_ID", "split", "died_label", vector_to_array("probability")[1].alias("p_died"))

@@ -5,7 +5,7 @@ All of them derive from the mention cube (:func:`cohortlens.operators.mentions.m
 which counts joined-row mentions without materialising the join fan-out.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.age import age_band, parse_age
@@ -71,12 +71,26 @@ def symptom_frequency_by_age_from_cube(cube: DataFrame) -> DataFrame:
 
 
 def symptom_tables_from_cube(cube: DataFrame) -> DataFrame:
-    """All-ages rows (``age_band = 'all'``) and per-band rows in one table."""
-    all_ages = symptom_frequency_from_cube(cube).select(
-        "cohort", F.lit("all").alias("age_band"), "symptom", "symptom_count", "freq")
-    by_band = symptom_frequency_by_age_from_cube(cube).select(
-        "cohort", "age_band", "symptom", "symptom_count", "freq")
-    return all_ages.unionByName(by_band)
+    """All-ages rows (``age_band = 'all'``) and per-band rows in one table.
+
+    Both levels come from one pass over the cube (grouping sets), and the kept-term filter is
+    applied after the shares are computed, so the cube -- and the raw scans under it -- appear
+    once in the plan.
+    """
+    levels = cube.groupingSets(
+        [["cohort", "symptom"], ["cohort", "age_band", "symptom"]], "cohort", "age_band", "symptom",
+    ).agg(F.sum("mentions").alias("symptom_count"), F.grouping_id().alias("level"))
+    all_ages = F.col("level") != 0
+    kept = is_kept_mention("symptom")
+    counted = all_ages | (kept & F.col("age_band").isNotNull())
+    total = F.sum(F.when(counted, F.col("symptom_count"))).over(
+        Window.partitionBy("cohort", "level", "age_band"))
+    return (levels.withColumn("total", total)
+            .where(kept & (all_ages | F.col("age_band").isNotNull()))
+            .select("cohort",
+                    F.when(all_ages, F.lit("all")).otherwise(F.col("age_band")).alias("age_band"),
+                    "symptom", "symptom_count",
+                    (F.col("symptom_count") / F.col("total")).alias("freq")))
 
 
 def top_symptoms_from_cube(cube: DataFrame) -> DataFrame:
@@ -87,11 +101,17 @@ def top_symptoms_from_cube(cube: DataFrame) -> DataFrame:
 
 
 def slot_totals_from_cube(cube: DataFrame) -> DataFrame:
-    all_slots = cube.groupBy("cohort").agg(F.sum("mentions").alias("total")).select(
-        "cohort", F.lit("all").alias("age_band"), "total")
-    kept = (cube.where(F.col("age_band").isNotNull() & is_kept_mention("symptom"))
-            .groupBy("cohort", "age_band").agg(F.sum("mentions").alias("total")))
-    return all_slots.unionByName(kept)
+    """One pass over the cube: every slot per cohort, kept mentions per cohort and band."""
+    kept = is_kept_mention("symptom") & F.col("age_band").isNotNull()
+    levels = cube.groupingSets([["cohort"], ["cohort", "age_band"]], "cohort", "age_band").agg(
+        F.sum("mentions").alias("slots"),
+        F.sum(F.when(kept, F.col("mentions"))).alias("kept"),
+        F.grouping_id().alias("level"))
+    all_ages = F.col("level") != 0
+    return (levels.where(all_ages | (F.col("age_band").isNotNull() & (F.col("kept") > 0)))
+            .select("cohort",
+                    F.when(all_ages, F.lit("all")).otherwise(F.col("age_band")).alias("age_band"),
+                    F.when(all_ages, F.col("slots")).otherwise(F.col("kept")).alias("total")))
 
 
 def symptom_frequency(spark: SparkSession, folder: str) -> DataFrame:
