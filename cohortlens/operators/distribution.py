@@ -14,14 +14,16 @@ def histogram(df: DataFrame, keys, value: str) -> DataFrame:
     return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
 
 
-def quantiles_at_positions(hist: DataFrame, keys, value: str, fractions: dict) -> DataFrame:
+def quantiles_at_positions(hist: DataFrame, keys, value: str, fractions: dict,
+                           extra_aggs=()) -> DataFrame:
     """For each group: ``n`` and, for each ``name -> q``, the value at 1-based position
-    ``ceil(q * n)`` of the group's values sorted ascending."""
+    ``ceil(q * n)`` of the group's values sorted ascending; ``extra_aggs`` are further
+    aggregates over the histogram rows (columns ``value`` and ``n``) in the same pass."""
     w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     w_all = Window.partitionBy(*keys)
     cum = (hist.withColumn("upto", F.sum("n").over(w_run))
            .withColumn("total", F.sum("n").over(w_all)))
-    aggs = [F.first("total").alias("n")]
+    aggs = [F.first("total").alias("n"), *extra_aggs]
     for name, qv in fractions.items():
         pos = F.greatest(F.ceil(F.col("total") * F.lit(qv)), F.lit(1))
         aggs.append(F.min(F.when(F.col("upto") >= pos, F.col(value))).alias(name))

@@ -47,6 +47,20 @@ def records_by_manufacturer(vaccines: DataFrame) -> DataFrame:
     return covid_rows(vaccines).groupBy("VAX_MANU").agg(F.count(F.lit(1)).alias("record_count"))
 
 
+def deaths_and_records(vaccines, symptoms, reports) -> DataFrame:
+    """``VAX_MANU, death_count, record_count`` from one scan of the vaccine rows: COVID-19
+    rows are counted per (report, manufacturer) once, and both the row totals and the death
+    reports follow from those counts."""
+    pairs = (covid_rows(vaccines).groupBy("VAERS_ID", "VAX_MANU")
+             .agg(F.count(F.lit(1)).alias("n")))
+    records = pairs.groupBy("VAX_MANU").agg(F.sum("n").alias("record_count"))
+    died = reports.where(flag_set("DIED") & parse_age("CAGE_YR").isNotNull())
+    deaths = (pairs.join(symptoms.select("VAERS_ID"), "VAERS_ID", "left_semi")
+              .join(died.select("VAERS_ID"), "VAERS_ID", "left_semi")
+              .groupBy("VAX_MANU").agg(F.count(F.lit(1)).alias("death_count")))
+    return align_aggregates(deaths, records)
+
+
 def align_aggregates(deaths: DataFrame, records: DataFrame) -> DataFrame:
     """Pair two per-manufacturer results by name (NULL matching NULL), not by row position.
     Both sides have one row per manufacturer; adaptive execution broadcasts whichever side

@@ -98,8 +98,7 @@ def _write_single(df: DataFrame, root: str, name: str, schema: StructType) -> Da
 
 
 def write_death_percentages(t: CaseTables, root: str) -> DataFrame:
-    aligned = ops.align_aggregates(ops.deaths_by_manufacturer(t.vaccines, t.symptoms, t.reports),
-                                   ops.records_by_manufacturer(t.vaccines))
+    aligned = ops.deaths_and_records(t.vaccines, t.symptoms, t.reports)
     return _write_single(ops.death_percentage(aligned), root, DEATH_PERCENTAGES,
                          DEATH_PERCENTAGE_SCHEMA)
 

@@ -4,9 +4,10 @@ term co-occurrence across reports."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.cohort import cohort_filter, cohort_of
+from cohortlens.functions.cohort import cohort_of
 from cohortlens.operators.mentions import SLOTS_5, is_kept_mention
 from cohortlens.plans import sql_snippets as q
+from cohortlens.session import cut_lineage
 from cohortlens.sources.tables import SYMPTOMS, read_case_tables, read_table
 
 
@@ -20,17 +21,19 @@ def disproportionality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Proportional reporting ratio and reporting odds ratio per cohort and term, each cohort
     compared with the other COVID-19 reports.
 
-    The 2x2 table is built from four counts -- reports of the cohort with the term, reports
-    with the term, reports of the cohort, all reports -- so no report-by-term matrix is ever
-    formed.
+    Two per-report fact tables are built once and checkpointed: the cohorts of each COVID-19
+    report in the universe, and its distinct kept terms. The 2x2 table is then four counts --
+    reports of the cohort with the term, reports with the term, reports of the cohort, all
+    reports -- so no report-by-term matrix is ever formed.
     """
     t = read_case_tables(spark, folder)
-    covid = t.vaccines.where(F.col("VAX_TYPE") == "COVID19")
-    universe = (covid.select("VAERS_ID").distinct()
-                .join(t.symptoms.select("VAERS_ID"), "VAERS_ID", "left_semi"))
-    members = (covid.where(cohort_filter()).select("VAERS_ID", cohort_of().alias("cohort"))
-               .distinct().join(universe, "VAERS_ID", "left_semi"))
-    terms = report_terms(t.symptoms).join(universe, "VAERS_ID", "left_semi")
+    covid = (t.vaccines.where(F.col("VAX_TYPE") == "COVID19")
+             .select("VAERS_ID", cohort_of().alias("cohort")).distinct()
+             .join(t.symptoms.select("VAERS_ID"), "VAERS_ID", "left_semi"))
+    covid = cut_lineage(covid)
+    universe = covid.select("VAERS_ID").distinct()
+    members = covid.where(F.col("cohort").isNotNull())
+    terms = cut_lineage(report_terms(t.symptoms).join(universe, "VAERS_ID", "left_semi"))
     a = members.join(terms, "VAERS_ID").groupBy("cohort", "symptom").agg(
         F.count(F.lit(1)).alias("a"))
     with_term = terms.groupBy("symptom").agg(F.count(F.lit(1)).alias("n_term"))

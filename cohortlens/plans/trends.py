@@ -164,11 +164,11 @@ def hospital_stay_stats(spark: SparkSession, folder: str) -> DataFrame:
              .groupBy("VAERS_ID").agg(F.max("days").alias("days")))
     per_report = _covid_cohort_ids(t.vaccines).join(stays, "VAERS_ID")
     hist = histogram(per_report, ["cohort"], "days")
-    med = quantiles_at_positions(hist, ["cohort"], "days", {"median_days": 0.5})
-    stats = hist.groupBy("cohort").agg(
-        F.min("days").alias("min_days"), F.max("days").alias("max_days"),
-        (F.sum(F.col("days") * F.col("n")) / F.sum("n")).alias("mean_days"))
-    return (stats.join(med, "cohort")
+    stats = quantiles_at_positions(
+        hist, ["cohort"], "days", {"median_days": 0.5},
+        extra_aggs=(F.min("days").alias("min_days"), F.max("days").alias("max_days"),
+                    (F.sum(F.col("days") * F.col("n")) / F.sum("n")).alias("mean_days")))
+    return (stats
             .select("cohort", F.col("n").cast("long").alias("reports"),
                     F.col("min_days").cast("int").alias("min_days"),
                     F.col("max_days").cast("int").alias("max_days"), "mean_days",
