@@ -12,7 +12,7 @@ import importlib
 from pyspark.sql import SparkSession
 
 PLAN_MODULES = ("symptom_tables", "outcomes", "ingest", "publish", "audits", "trends", "signals",
-                "clusters", "sketches", "refresh", "streams", "models")
+                "clusters", "sketches", "refresh", "streams", "models", "timelines")
 
 
 def find_analysis(name: str):
