@@ -56,10 +56,19 @@ def manufacturer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return names.join(shared, "canonical", "left_semi").select("canonical", "VAX_MANU", "rows")
 
 
+def _repeated_ids_only(reports: DataFrame) -> DataFrame:
+    """Rows of ids that occur more than once. Counting rows per id is a narrow shuffle of
+    one column; only the few repeated ids then carry their whole rows into wide
+    de-duplication."""
+    repeated = (reports.groupBy("VAERS_ID").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= 2).select("VAERS_ID"))
+    return reports.join(repeated, "VAERS_ID", "left_semi")
+
+
 def duplicate_report_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Report ids with several rows: how many, how many distinct versions, and whether the
     death flag changes between them."""
-    r = read_table(spark, folder, REPORTS)
+    r = _repeated_ids_only(read_table(spark, folder, REPORTS))
     whole_row = F.struct(*REPORT_COLUMNS)
     return (r.groupBy("VAERS_ID")
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -131,7 +140,7 @@ def report_version_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For reports with several differing versions, the columns that change and the values
     they take. Values are de-duplicated per (report, column, value) across the cluster
     before each report's short list is gathered."""
-    r = read_table(spark, folder, REPORTS).distinct()
+    r = _repeated_ids_only(read_table(spark, folder, REPORTS)).distinct()
     multi = (r.groupBy("VAERS_ID").agg(F.count(F.lit(1)).alias("versions"))
              .where(F.col("versions") >= 2))
     cols = [c for c in REPORT_COLUMNS if c != "VAERS_ID"]
