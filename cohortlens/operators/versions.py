@@ -15,13 +15,21 @@ from cohortlens.functions.dates import parse_mdy_date
 from cohortlens.sources.schemas import REPORT_COLUMNS
 
 
-def version_order(columns=REPORT_COLUMNS, date_col: str = "TODAYS_DATE") -> Column:
-    keys = [parse_mdy_date(date_col).alias("k_date")]
-    keys += [F.col(c).cast("string").alias(f"k_{i}") for i, c in enumerate(columns)]
-    return F.struct(*keys, F.struct(*columns).alias("row"))
+def latest_versions(reports: DataFrame, key: str = "VAERS_ID", columns=REPORT_COLUMNS,
+                    date_col: str = "TODAYS_DATE") -> DataFrame:
+    """One row per ``key``: its latest version, values copied unchanged.
 
-
-def latest_versions(reports: DataFrame, key: str = "VAERS_ID", columns=REPORT_COLUMNS) -> DataFrame:
-    """One row per ``key``: its latest version, values copied unchanged."""
-    return (reports.groupBy(key).agg(F.max(version_order(columns)).alias("latest"))
-            .select("latest.row.*"))
+    The aggregated struct is the sort key itself -- the parsed date, then every column as
+    text in table order -- so each row is carried once; non-text columns are cast back from
+    their text, which round-trips exactly for integers.
+    """
+    types = dict(reports.dtypes)
+    others = [c for c in columns if c != key]
+    order = F.struct(parse_mdy_date(date_col).alias("k_date"),
+                     *[(F.col(c) if types[c] == "string" else F.col(c).cast("string")).alias(c)
+                       for c in others])
+    latest = reports.groupBy(key).agg(F.max(order).alias("latest"))
+    return latest.select(*[
+        F.col(key) if c == key else
+        (F.col(f"latest.{c}") if types[c] == "string" else F.col(f"latest.{c}").cast(types[c])).alias(c)
+        for c in columns])
