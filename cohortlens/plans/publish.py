@@ -14,13 +14,12 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from cohortlens.operators import outcomes as ops
-from cohortlens.operators.mentions import mention_cube
 from cohortlens.operators.reshape import transpose_metrics
 from cohortlens.plans.ingest import ingest_case_reports, ingest_case_symptoms, ingest_case_vaccines
 from cohortlens.plans.outcomes import AGE_BAND_COUNTS_SQL, DEATH_PERCENTAGE_SQL
 from cohortlens.plans.outcomes import RECORDS_BY_MANUFACTURER_SQL, OUTCOME_STATUS_SQL
 from cohortlens.plans.storage import output_root
-from cohortlens.plans.symptom_tables import (SYMPTOM_TABLES_SQL, TOP_SYMPTOMS_SQL,
+from cohortlens.plans.symptom_tables import (SYMPTOM_TABLES_SQL, TOP_SYMPTOMS_SQL, persisted_cube,
                                             symptom_tables_from_cube,
                                             top_symptoms_from_cube)
 from cohortlens.sources.literal import literal_table
@@ -29,8 +28,6 @@ from cohortlens.sources.tables import CaseTables, read_case_tables
 
 _S, _L, _D = StringType(), LongType(), DoubleType()
 
-CUBE_SCHEMA = StructType([StructField("cohort", _S), StructField("age_band", _S),
-                          StructField("symptom", _S), StructField("mentions", _L)])
 SYMPTOM_TABLE_FILE_SCHEMA = StructType([
     StructField("symptom", _S), StructField("symptom_count", _L), StructField("freq", _D),
     StructField("cohort", _S), StructField("age_band", _S)])
@@ -50,7 +47,6 @@ SYMPTOM_TABLE_COLUMNS = ("cohort", "age_band", "symptom", "symptom_count", "freq
 TOP_SYMPTOM_COLUMNS = SYMPTOM_TABLE_COLUMNS + ("rank",)
 
 # Result folder names.
-CUBE = "cohort_mention_cube"
 SYMPTOM_TABLES = "symptom_tables"
 TOP_SYMPTOMS = "top_symptoms"
 DEATH_PERCENTAGES = "death_percentages"
@@ -59,14 +55,6 @@ OUTCOME_STATUS = "outcome_status"
 AGE_GROUPS = "age_groups"
 
 
-def persisted_cube(tables: CaseTables, root: str) -> DataFrame:
-    """Compute the mention cube once, write it under ``root`` and return the written table,
-    which cuts the lineage back to the raw scans for everything derived from it."""
-    cube = mention_cube(tables.vaccines, tables.symptoms, tables.reports)
-    publish(cube, root, CUBE, fmt="parquet")
-    return read_published(tables.reports.sparkSession, root, CUBE, CUBE_SCHEMA, fmt="parquet")
-
-
 # --- one writer per result ---------------------------------------------------------------
 
 def write_symptom_tables(cube: DataFrame, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ which counts joined-row mentions without materialising the join fan-out.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortlens.functions.age import age_band, parse_age
 from cohortlens.functions.cohort import cohort_filter, cohort_of
@@ -16,7 +17,9 @@ from cohortlens.operators.frequency import (frequency_over_all_slots, frequency_
                                             rank_within, top_k_within)
 from cohortlens.operators.mentions import (EXCLUDED_TERMS, SLOTS_4, SLOTS_5, is_kept_mention,
                                            mention_cube)
-from cohortlens.sources.tables import read_case_tables
+from cohortlens.plans.storage import output_root
+from cohortlens.sources.published import publish, read_published
+from cohortlens.sources.tables import CaseTables, read_case_tables
 from cohortlens.plans import sql_snippets as q
 
 # Dashboard cut-offs: 30 terms per chart, 10 for the children's charts.
@@ -56,10 +59,24 @@ def unpivot_symptoms(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the cube and the tables that follow from it -----------------------------------------
 
+CUBE = "cohort_mention_cube"
+CUBE_SCHEMA = StructType([StructField("cohort", StringType()), StructField("age_band", StringType()),
+                          StructField("symptom", StringType()), StructField("mentions", LongType())])
+
+
+def persisted_cube(tables: CaseTables, root: str) -> DataFrame:
+    """Compute the mention cube once, write it under ``root`` and return the written table,
+    which cuts the lineage back to the raw scans for everything derived from it."""
+    cube = mention_cube(tables.vaccines, tables.symptoms, tables.reports)
+    publish(cube, root, CUBE, fmt="parquet")
+    return read_published(tables.reports.sparkSession, root, CUBE, CUBE_SCHEMA, fmt="parquet")
+
+
 def cohort_mention_cube(spark: SparkSession, folder: str) -> DataFrame:
     """``cohort, age_band, symptom, mentions`` with NULL bands, NULL symptoms and excluded
-    terms kept: the small table every symptom table is computed from."""
-    return _cube(spark, folder)
+    terms kept: the small table every symptom table is computed from. It is written to the
+    results folder, so the published tables can reuse it."""
+    return persisted_cube(read_case_tables(spark, folder), output_root(spark, folder))
 
 
 def symptom_frequency_from_cube(cube: DataFrame) -> DataFrame:

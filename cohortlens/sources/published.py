@@ -95,3 +95,46 @@ def read_published(spark: SparkSession, root: str, name: str, schema: StructType
     if fmt == "csv":
         return read_csv(spark, path, schema, base_path=path)
     return spark.read.schema(schema).option("basePath", path).format(fmt).load(path)
+
+
+# --- append-only results ------------------------------------------------------------------
+
+def committed_batches(spark: SparkSession, root: str, name: str) -> set:
+    """Batch ids already committed to ``name``."""
+    path = f"{root.rstrip('/')}/{name}/_commits"
+    try:
+        rows = (spark.read.schema(COMMIT_SCHEMA).json(path)
+                .select(F.explode("batches").alias("b")).distinct().collect())
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return set()
+        raise
+    return {r["b"] for r in rows}
+
+
+def append_batch(df: DataFrame, root: str, name: str, batch_id: str, fmt: str = "parquet") -> bool:
+    """Append ``df`` to the append-only result ``name`` as batch ``batch_id``, unless that
+    batch is already committed (a replay). Returns whether anything was written."""
+    if batch_id in committed_batches(df.sparkSession, root, name):
+        return False
+    publish(df, root, name, fmt=fmt, batches=[batch_id])
+    return True
+
+
+def read_appended(spark: SparkSession, root: str, name: str, schema: StructType,
+                  fmt: str = "parquet") -> DataFrame:
+    """Every committed batch of an append-only result (the first commit of each batch id)."""
+    path = f"{root.rstrip('/')}/{name}/_commits"
+    try:
+        commits = (spark.read.schema(COMMIT_SCHEMA).json(path)
+                   .select("version", F.explode("batches").alias("b"))
+                   .groupBy("b").agg(F.min("version").alias("version")).collect())
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            commits = []
+        else:
+            raise
+    paths = [version_path(root, name, r["version"]) for r in commits]
+    if not paths:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).format(fmt).load(paths)

@@ -21,7 +21,8 @@ from cohortlens.functions.missing import is_missing
 from cohortlens.operators.mentions import SLOTS_5
 from cohortlens.operators.versions import latest_versions
 from cohortlens.plans.trends import week_start
-from cohortlens.sources.published import is_published, publish, read_published
+from cohortlens.sources.published import (append_batch, is_published, publish, read_appended,
+                                          read_published)
 from cohortlens.sources.schemas import REPORTS_SCHEMA, SYMPTOMS_SCHEMA
 from cohortlens.streaming.runner import run_to_end, stream_parquet
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -110,17 +111,28 @@ def death_alert_stream(reports: DataFrame) -> DataFrame:
 
 
 def _merge_alerts(root: str, name: str):
+    """Per micro-batch: append the ids never alerted before to the alert log (once per
+    epoch, so a replay appends nothing), then fold the batch's earliest dates into the
+    one-row-per-report alert table."""
     def write(updates: DataFrame, epoch: int):
         spark = updates.sparkSession
         merged = updates
+        fresh = updates
         if is_published(spark, root, name):
-            merged = merged.unionByName(read_published(spark, root, name, ALERTS_SCHEMA,
-                                                       fmt="parquet"))
+            known = read_published(spark, root, name, ALERTS_SCHEMA, fmt="parquet")
+            fresh = updates.join(known.select("VAERS_ID"), "VAERS_ID", "left_anti")
+            merged = merged.unionByName(known)
+        append_batch(fresh, root, f"{name}_log", f"epoch-{epoch}")
         merged = merged.groupBy("VAERS_ID").agg(F.min("first_received").alias("first_received"))
         publish(merged, root, name, fmt="parquet", batches=[f"epoch-{epoch}"])
     return write
 
 
+def read_alert_log(spark: SparkSession, root: str, name: str = "death_alerts") -> DataFrame:
+    """The append-only log: one row per report, in the micro-batch that first alerted it."""
+    return read_appended(spark, root, f"{name}_log", ALERTS_SCHEMA)
+
+
 def run_death_alerts(spark: SparkSession, source: str, root: str,
                      max_files_per_trigger: int = None, name: str = "death_alerts") -> DataFrame:
     """One alert row per report id, whichever versions or repeats arrive, across restarts."""

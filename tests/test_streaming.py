@@ -45,7 +45,6 @@ def test_micro_batches_and_restart_match_batch_answer(spark, odd, workdir, runne
 
 
 def test_weekly_side_output_holds_unreadable_dates(spark, odd, workdir):
-    from pyspark.sql import functions as F
     from cohortlens.functions.dates import parse_mdy_date
     root = os.path.join(workdir, "results")
     path = os.path.join(odd, "case_reports.parquet")
@@ -54,4 +53,14 @@ def test_weekly_side_output_holds_unreadable_dates(spark, odd, workdir):
     want = read_table(spark, odd, "case_reports").where(parse_mdy_date("RECVDATE").isNull())
     assert side.count() == want.count()
     assert side.where(parse_mdy_date("RECVDATE").isNotNull()).count() == 0
-    assert F is not None
+
+
+def test_alert_log_holds_each_report_once(spark, odd, workdir):
+    source = os.path.join(workdir, "incoming")
+    split_into_files(spark, odd, "case_reports", source)
+    root = os.path.join(workdir, "results")
+    alerts = jobs.run_death_alerts(spark, source, root, max_files_per_trigger=1)
+    jobs.run_death_alerts(spark, source, root, max_files_per_trigger=1)
+    log = jobs.read_alert_log(spark, root)
+    assert log.count() == log.select("VAERS_ID").distinct().count() == alerts.count()
+    assert log.join(alerts, "VAERS_ID", "left_anti").count() == 0
