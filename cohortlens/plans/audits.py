@@ -151,7 +151,7 @@ def report_version_changes(spark: SparkSession, folder: str) -> DataFrame:
             .distinct())
     return (long.groupBy("VAERS_ID", "column_name")
             .agg(F.count(F.lit(1)).alias("n_values"),
-                 F.array_sort(F.collect_list("value")).alias("values"))
+                 F.array_sort(F.collect_list("value")).cast("array<string>").alias("values"))
             .where(F.col("n_values") > 1)
             .select("VAERS_ID", "column_name", "values"))
 
@@ -161,7 +161,7 @@ def multi_manufacturer_reports(spark: SparkSession, folder: str) -> DataFrame:
     v = (read_table(spark, folder, VACCINES)
          .where((F.col("VAX_TYPE") == "COVID19") & F.col("VAX_MANU").isNotNull()))
     return (v.groupBy("VAERS_ID")
-            .agg(F.array_sort(F.collect_set("VAX_MANU")).alias("manufacturers"),
+            .agg(F.array_sort(F.collect_set("VAX_MANU")).cast("array<string>").alias("manufacturers"),
                  F.count(F.lit(1)).alias("vaccine_rows"))
             .where(F.size("manufacturers") >= 2))
 

@@ -5,12 +5,14 @@ import os
 
 from pyspark.sql import SparkSession
 
+from cohortlens import __version__
 from cohortlens.session import results_dir
 
 
 def output_root(spark: SparkSession, folder: str) -> str:
-    """A results folder of its own for each input folder, under the session's results
-    folder, so analyses of different inputs never overwrite each other."""
+    """A results folder of its own for each input folder and library version, under the
+    session's results folder: analyses of different inputs never overwrite each other, and
+    a new release never resumes streaming checkpoints or batch logs written by an older one."""
     clean = folder.rstrip("/")
     tag = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
-    return f"{results_dir(spark)}/{os.path.basename(clean) or 'input'}-{tag}"
+    return f"{results_dir(spark)}/{os.path.basename(clean) or 'input'}-{tag}/v{__version__}"

@@ -182,11 +182,12 @@ def death_report_listing(spark: SparkSession, folder: str) -> DataFrame:
     deaths = (t.reports.where(flag_set("DIED"))
               .groupBy("VAERS_ID")
               .agg(F.max(parse_age("CAGE_YR")).alias("age"),
-                   F.array_sort(F.collect_set("STATE")).alias("states"),
+                   F.array_sort(F.collect_set("STATE")).cast("array<string>").alias("states"),
                    F.max(whole_number("NUMDAYS")).alias("numdays")))
     manus = (t.vaccines.where((F.col("VAX_TYPE") == "COVID19") & F.col("VAX_MANU").isNotNull())
              .join(deaths.select("VAERS_ID"), "VAERS_ID", "left_semi")
-             .groupBy("VAERS_ID").agg(F.array_sort(F.collect_set("VAX_MANU")).alias("manufacturers")))
+             .groupBy("VAERS_ID").agg(F.array_sort(F.collect_set("VAX_MANU")).cast("array<string>")
+                                      .alias("manufacturers")))
     return (deaths.join(manus, "VAERS_ID", "left")
             .select("VAERS_ID", "age", "states", "numdays",
                     F.coalesce("manufacturers", F.array().cast("array<string>")).alias("manufacturers")))
