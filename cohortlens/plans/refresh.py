@@ -1,17 +1,15 @@
 """Keeping a table of the latest version of every report, batch by batch.
 
-Report files arrive as batches (files or folders). The target table is a published result
-whose commit record lists the batches it contains; a refresh merges only the batches not yet
-listed, all in one pass, and commits the new table together with the grown batch list. A
-refresh that stops before its commit leaves the previous table in force, and rerunning it
-redoes exactly the missing work; rerunning after success changes nothing.
+Report files arrive as batches (files or folders). Each refresh merges the batches the table
+does not yet contain, touching only the id ranges those batches hold
+(:mod:`cohortlens.operators.upsert`). Rerunning after success changes nothing; rerunning
+after a stop finishes the work.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators.versions import latest_versions
+from cohortlens.operators.upsert import merge_latest, read_latest_table
 from cohortlens.plans.storage import output_root
-from cohortlens.sources.published import latest_commit, publish, read_published
 from cohortlens.sources.schemas import REPORTS_SCHEMA
 from cohortlens.sources.tables import REPORTS, table_path
 
@@ -21,17 +19,9 @@ LATEST_REPORTS = "latest_reports"
 def refresh_latest(spark: SparkSession, batch_paths, root: str, name: str = LATEST_REPORTS) -> DataFrame:
     """Merge the not-yet-merged Parquet batches in ``batch_paths`` into the latest-version
     table ``name`` under ``root`` and return the table."""
-    commit = latest_commit(spark, root, name)
-    done = set(commit["batches"] or []) if commit is not None else set()
-    pending = [p for p in batch_paths if p not in done]
-    if pending:
-        incoming = spark.read.schema(REPORTS_SCHEMA).parquet(*pending)
-        if commit is not None:
-            incoming = incoming.unionByName(
-                read_published(spark, root, name, REPORTS_SCHEMA, fmt="parquet"))
-        publish(latest_versions(incoming), root, name, fmt="parquet",
-                batches=sorted(done | set(pending)))
-    return read_published(spark, root, name, REPORTS_SCHEMA, fmt="parquet")
+    batches = [(p, spark.read.schema(REPORTS_SCHEMA).parquet(p)) for p in batch_paths]
+    merge_latest(spark, batches, root, name, REPORTS_SCHEMA)
+    return read_latest_table(spark, root, name, REPORTS_SCHEMA)
 
 
 def refresh_latest_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,25 @@ A table built from literal expressions is planned as a local relation inside the
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+
+def literal(value, dtype: DataType):
+    """A literal column of type ``dtype``; arrays and structs are built element by element."""
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, ArrayType):
+        if not value:
+            return F.array().cast(dtype)
+        return F.array(*[literal(v, dtype.elementType) for v in value])
+    if isinstance(dtype, StructType):
+        return F.struct(*[literal(v, f.dataType).alias(f.name) for v, f in zip(value, dtype.fields)])
+    return F.lit(value).cast(dtype)
 
 
 def literal_table(spark: SparkSession, rows, schema: StructType) -> DataFrame:
     """A DataFrame holding ``rows`` (tuples in ``schema`` order) with exactly ``schema``."""
-    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+    structs = [F.struct(*[literal(v, f.dataType).alias(f.name)
                           for v, f in zip(row, schema.fields)]) for row in rows]
     if not structs:
         empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -26,6 +26,8 @@ COMMIT_SCHEMA = StructType([
     StructField("version", StringType()), StructField("format", StringType()),
     StructField("rows", LongType()), StructField("committed_at", StringType()),
     StructField("batches", ArrayType(StringType())),
+    StructField("parts", ArrayType(StructType([StructField("part", LongType()),
+                                               StructField("path", StringType())]))),
 ])
 
 
@@ -54,12 +56,25 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "csv", partition_by=
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version_path(root, name, version))
+    commit(spark, root, name, version, fmt, rows=rows, batches=batches)
+    return version
+
+
+def new_version() -> str:
+    return _new_version()
+
+
+def commit(spark: SparkSession, root: str, name: str, version: str, fmt: str, rows: int = None,
+           batches=None, parts=None) -> None:
+    """Append the commit record that makes ``version`` the newest committed one. ``parts``
+    optionally maps part numbers to the folders holding them (for results assembled from
+    folders of several versions)."""
     record = literal_table(
         spark, [(version, fmt, rows, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()),
-                 sorted(batches) if batches is not None else None)],
+                 sorted(batches) if batches is not None else None,
+                 [(k, v) for k, v in sorted(parts.items())] if parts is not None else None)],
         COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{name}/_commits")
-    return version
 
 
 def latest_commit(spark: SparkSession, root: str, name: str):

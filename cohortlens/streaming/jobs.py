@@ -19,7 +19,7 @@ from cohortlens.functions.dates import parse_mdy_date
 from cohortlens.functions.flags import flag_set
 from cohortlens.functions.missing import is_missing
 from cohortlens.operators.mentions import SLOTS_5
-from cohortlens.operators.versions import latest_versions
+from cohortlens.operators.upsert import merge_latest, read_latest_table
 from cohortlens.plans.trends import week_start
 from cohortlens.sources.published import (append_batch, is_published, publish, read_appended,
                                           read_published)
@@ -147,20 +147,16 @@ def run_death_alerts(spark: SparkSession, source: str, root: str,
 
 def _merge_latest(root: str, name: str):
     def write(batch: DataFrame, epoch: int):
-        spark = batch.sparkSession
-        merged = batch
-        if is_published(spark, root, name):
-            merged = merged.unionByName(read_published(spark, root, name, REPORTS_SCHEMA,
-                                                       fmt="parquet"))
-        publish(latest_versions(merged), root, name, fmt="parquet", batches=[f"epoch-{epoch}"])
+        merge_latest(batch.sparkSession, [(f"epoch-{epoch}", batch)], root, name, REPORTS_SCHEMA)
     return write
 
 
 def run_report_upsert(spark: SparkSession, source: str, root: str,
                       max_files_per_trigger: int = None, name: str = "latest_reports_stream") -> DataFrame:
-    """Merge each micro-batch into the latest-version table; replays merge to the same
-    table because the choice of version is a ``max``."""
+    """Merge each micro-batch into the latest-version table, rewriting only the id ranges the
+    batch touches; replays merge to the same table because the choice of version is a
+    ``max`` and each epoch is logged once merged."""
     stream = stream_parquet(spark, source, REPORTS_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.outputMode("append").foreachBatch(_merge_latest(root, name))
     run_to_end(writer, _checkpoint(root, name))
-    return read_published(spark, root, name, REPORTS_SCHEMA, fmt="parquet")
+    return read_latest_table(spark, root, name, REPORTS_SCHEMA)

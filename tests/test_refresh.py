@@ -3,7 +3,8 @@
 import os
 
 from cohortlens.plans.refresh import REFRESH_LATEST_REPORTS_SQL, refresh_latest
-from cohortlens.sources.published import latest_version
+from cohortlens.operators.upsert import merge_latest, merged_batches, read_latest_table
+from cohortlens.sources.published import latest_commit
 from cohortlens.sources.tables import read_table
 from tests.helpers import assert_same, duck
 
@@ -22,7 +23,27 @@ def test_batches_in_any_order_and_reruns(spark, odd, workdir):
     con = duck(odd)
     assert_same(refresh_latest(spark, batches, forward), con, REFRESH_LATEST_REPORTS_SQL)
     assert_same(refresh_latest(spark, batches, backward), con, REFRESH_LATEST_REPORTS_SQL)
-    # Everything merged already: a rerun publishes nothing new.
-    before = latest_version(spark, forward, "latest_reports")
+    # Everything merged already: a rerun merges nothing and commits nothing.
+    assert merged_batches(spark, forward, "latest_reports") == set(batches)
+    before = latest_commit(spark, forward, "latest_reports")["version"]
     refresh_latest(spark, batches, forward)
-    assert latest_version(spark, forward, "latest_reports") == before
+    assert latest_commit(spark, forward, "latest_reports")["version"] == before
+
+
+def test_merge_rewrites_only_the_touched_id_ranges(spark, odd, workdir):
+    from pyspark.sql import functions as F
+    from cohortlens.sources.schemas import REPORTS_SCHEMA
+    reports = read_table(spark, odd, "case_reports")
+    lo = reports.agg(F.min("VAERS_ID")).first()[0]
+    root = os.path.join(workdir, "t")
+    merge_latest(spark, [("all", reports)], root, "latest", REPORTS_SCHEMA, part_width=1000)
+    first = {p["part"]: p["path"] for p in latest_commit(spark, root, "latest")["parts"]}
+    late = reports.where(F.col("VAERS_ID") >= lo + 3000)
+    merge_latest(spark, [("late", late)], root, "latest", REPORTS_SCHEMA, part_width=1000)
+    second = {p["part"]: p["path"] for p in latest_commit(spark, root, "latest")["parts"]}
+    assert set(first) == set(second)
+    low = lo // 1000
+    assert second[low] == first[low]                       # untouched range kept its files
+    assert second[max(second)] != first[max(first)]        # touched range was rewritten
+    assert_same(read_latest_table(spark, root, "latest", REPORTS_SCHEMA), duck(odd),
+                REFRESH_LATEST_REPORTS_SQL)
