@@ -41,8 +41,9 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType = None,
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:
-    """Write ``df`` as UTF-8 CSV files with a header, replacing earlier output by default."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=()) -> None:
+    """Write ``df`` as UTF-8 CSV files with a header. Results that replace earlier ones go
+    through :mod:`cohortlens.sources.published` instead, which never deletes."""
     writer = df.write.mode(mode).options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
