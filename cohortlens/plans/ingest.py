@@ -165,3 +165,7 @@ WITH checked AS (
 SELECT * FROM checked WHERE len(reasons) > 0"""
 
 CSV_EXPORT_REIMPORT_SQL = "SELECT * FROM case_symptoms"
+
+PREVIEW_REPORTS_SQL = """
+SELECT * FROM case_reports
+WHERE VAERS_ID IN (SELECT DISTINCT VAERS_ID FROM case_reports ORDER BY VAERS_ID LIMIT 10)"""

@@ -194,3 +194,12 @@ PUBLISH_VACCINE_RECORDS_SQL = RECORDS_BY_MANUFACTURER_SQL
 PUBLISH_OUTCOME_STATUS_SQL = OUTCOME_STATUS_SQL
 PUBLISH_AGE_GROUPS_SQL = AGE_BAND_COUNTS_SQL
 DASHBOARD_AGE_GROUP_VIEW_SQL = f"SELECT * FROM ({TOP_SYMPTOMS_SQL}) WHERE age_band = 'youth'"
+
+PUBLISH_ALL_RESULTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS result, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+    for name, sql in (("publish_symptom_tables", SYMPTOM_TABLES_SQL),
+                      ("publish_top_symptoms", TOP_SYMPTOMS_SQL),
+                      ("publish_death_percentages", DEATH_PERCENTAGE_SQL),
+                      ("publish_vaccine_records", RECORDS_BY_MANUFACTURER_SQL),
+                      ("publish_outcome_status", OUTCOME_STATUS_SQL),
+                      ("publish_age_groups", AGE_BAND_COUNTS_SQL)))
