@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.age import BAND_NAMES, age_band, parse_age
+from cohortlens.functions.cohort import cohort_filter, cohort_of
 from cohortlens.functions.flags import flag_set
 from cohortlens.functions.percent import format_percent, round_percent
 from cohortlens.sources.literal import literal_table
@@ -21,6 +22,12 @@ def covid_rows(vaccines: DataFrame, vax_type: str = "COVID19") -> DataFrame:
     return vaccines.where(F.col("VAX_TYPE") == vax_type)
 
 
+def covid_cohort_reports(vaccines: DataFrame) -> DataFrame:
+    """Distinct ``(VAERS_ID, cohort)`` of COVID-19 vaccine rows in the three cohorts."""
+    return (vaccines.where((F.col("VAX_TYPE") == "COVID19") & cohort_filter())
+            .select("VAERS_ID", cohort_of().alias("cohort")).distinct())
+
+
 def death_reports(vaccines, symptoms, reports, group="VAX_MANU") -> DataFrame:
     """Distinct ``(VAERS_ID, group)`` pairs of joined COVID-19 rows with a known age and
     ``DIED = 'Y'``. A joined row exists for a report exactly when it has a COVID-19 vaccine

@@ -8,7 +8,7 @@ from cohortlens.operators.distribution import histogram, quantiles_at_positions
 from cohortlens.operators.frequency import frequency_over_kept
 from cohortlens.operators.mentions import mention_cube
 from cohortlens.plans import sql_snippets as q
-from cohortlens.plans.trends import _covid_cohort_ids
+from cohortlens.operators.outcomes import covid_cohort_reports
 from cohortlens.sources.tables import read_case_tables
 
 
@@ -42,7 +42,7 @@ def report_lag_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     lag = F.datediff(parse_mdy_date("RECVDATE"), parse_mdy_date("ONSET_DATE"))
     per_report = (t.reports.select("VAERS_ID", lag.alias("lag")).where(F.col("lag") >= 0)
                   .groupBy("VAERS_ID").agg(F.min("lag").alias("lag")))
-    hist = histogram(_covid_cohort_ids(t.vaccines).join(per_report, "VAERS_ID"), ["cohort"], "lag")
+    hist = histogram(covid_cohort_reports(t.vaccines).join(per_report, "VAERS_ID"), ["cohort"], "lag")
     stats = quantiles_at_positions(hist, ["cohort"], "lag", LAG_QUANTILES,
                                    extra_aggs=(F.max("lag").alias("max_lag"),))
     return stats.select("cohort", F.col("n").cast("long").alias("reports"),

@@ -4,27 +4,20 @@ interval, hospital stay and age."""
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.age import BAND_NAMES, age_band, parse_age
-from cohortlens.functions.cohort import cohort_filter, cohort_of
+from cohortlens.functions.age import age_band, parse_age
 from cohortlens.functions.dates import parse_mdy_date
 from cohortlens.functions.flags import flag_set
 from cohortlens.functions.missing import is_missing
 from cohortlens.operators.distribution import histogram, quantiles_at_positions
 from cohortlens.operators.frequency import top_k_within
-from cohortlens.operators.outcomes import band_frame
+from cohortlens.operators.outcomes import band_frame, covid_cohort_reports
 from cohortlens.plans import sql_snippets as q
 from cohortlens.plans.symptom_tables import normalized_state
-from cohortlens.sources.tables import read_case_tables, read_table, REPORTS, VACCINES
+from cohortlens.sources.tables import REPORTS, read_case_tables, read_table
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
-def _covid_cohort_ids(vaccines: DataFrame) -> DataFrame:
-    """Distinct ``(VAERS_ID, cohort)`` of COVID-19 vaccine rows in the three cohorts."""
-    return (vaccines.where((F.col("VAX_TYPE") == "COVID19") & cohort_filter())
-            .select("VAERS_ID", cohort_of().alias("cohort")).distinct())
-
-
 def week_start(d):
     """The Monday on or before a date."""
     return F.date_trunc("week", d).cast("date")
@@ -55,7 +48,7 @@ def onset_interval_histogram(spark: SparkSession, folder: str) -> DataFrame:
     t = read_case_tables(spark, folder)
     r = (t.reports.select("VAERS_ID", parse_age("NUMDAYS").alias("days"))
          .select("VAERS_ID", onset_bucket(F.col("days")).alias("bucket")).distinct())
-    return (_covid_cohort_ids(t.vaccines).join(r, "VAERS_ID")
+    return (covid_cohort_reports(t.vaccines).join(r, "VAERS_ID")
             .groupBy("cohort", "bucket").agg(F.count(F.lit(1)).alias("reports")))
 
 
@@ -101,7 +94,7 @@ def cumulative_reports_by_week(spark: SparkSession, folder: str) -> DataFrame:
     t = read_case_tables(spark, folder)
     r = (t.reports.select("VAERS_ID", week_start(parse_mdy_date("RECVDATE")).alias("week"))
          .where(F.col("week").isNotNull()).distinct())
-    weekly = (_covid_cohort_ids(t.vaccines).join(r, "VAERS_ID")
+    weekly = (covid_cohort_reports(t.vaccines).join(r, "VAERS_ID")
               .groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("reports")))
     w = Window.partitionBy("cohort").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
     return weekly.withColumn("cumulative_reports", F.sum("reports").over(w))
@@ -127,17 +120,17 @@ def serious_outcomes_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("serious") / F.col("reports")).alias("share")))
 
 
-def _cohort_ages(spark, folder) -> DataFrame:
+def cohort_report_ages(spark, folder) -> DataFrame:
     """Distinct ``(cohort, VAERS_ID, age)`` of COVID-19 cohort reports with a known age."""
     t = read_case_tables(spark, folder)
     ages = (t.reports.select("VAERS_ID", parse_age("CAGE_YR").alias("age"))
             .where(F.col("age").isNotNull()).distinct())
-    return _covid_cohort_ids(t.vaccines).join(ages, "VAERS_ID")
+    return covid_cohort_reports(t.vaccines).join(ages, "VAERS_ID")
 
 
 def age_quantiles_by_manufacturer(spark: SparkSession, folder: str) -> DataFrame:
     """Exact quartiles of report ages per cohort, from each cohort's age histogram."""
-    hist = histogram(_cohort_ages(spark, folder), ["cohort"], "age")
+    hist = histogram(cohort_report_ages(spark, folder), ["cohort"], "age")
     out = quantiles_at_positions(hist, ["cohort"], "age", QUARTILES)
     return out.select("cohort", F.col("n").cast("long").alias("n"),
                       *[F.col(c).cast("int").alias(c) for c in QUARTILES])
@@ -162,7 +155,7 @@ def hospital_stay_stats(spark: SparkSession, folder: str) -> DataFrame:
              .select("VAERS_ID", hospital_days().alias("days"))
              .where(F.col("days").isNotNull())
              .groupBy("VAERS_ID").agg(F.max("days").alias("days")))
-    per_report = _covid_cohort_ids(t.vaccines).join(stays, "VAERS_ID")
+    per_report = covid_cohort_reports(t.vaccines).join(stays, "VAERS_ID")
     hist = histogram(per_report, ["cohort"], "days")
     stats = quantiles_at_positions(
         hist, ["cohort"], "days", {"median_days": 0.5},

@@ -1,7 +1,6 @@
 """Column functions on small rows built here, including odd values."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlens.functions import (age_band, cohort_of, flag_set, format_percent, is_missing,
                                   null_if_missing, parse_age, parse_mdy_date, round_percent)
