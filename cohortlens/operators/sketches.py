@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.session import cut_lineage
+
 
 def _partition_summary(k: int):
     def summarize(batches):
@@ -39,13 +41,12 @@ def heavy_hitters(values: DataFrame, column: str, support: float, error: float)
     count is at least ``support`` of all rows. Estimates are upper bounds within ``error``
     of all rows, so every value at or above ``support`` appears and none below
     ``support - error`` does."""
-    from cohortlens.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(values.sparkSession)
     k = math.ceil(1.0 / error)
-    summaries = (values.select(F.col(column).alias("term")).where(F.col("term").isNotNull())
-                 .mapInPandas(_partition_summary(k),
-                              "term string, count long, bound long, partition_rows long")
-                 .checkpoint())
+    # The summaries are read three times below; checkpointing them runs each task's
+    # summary once and keeps all three reads consistent.
+    summaries = cut_lineage(
+        values.select(F.col(column).alias("term")).where(F.col("term").isNotNull())
+        .mapInPandas(_partition_summary(k), "term string, count long, bound long, partition_rows long"))
     tasks = summaries.where(F.col("term").isNull())
     all_bounds = tasks.agg(F.sum("bound")).scalar()
     total = tasks.agg(F.sum("partition_rows")).scalar()

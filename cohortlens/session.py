@@ -53,3 +53,24 @@ def cut_lineage(df):
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
+
+
+def cluster_settings(input_bytes: int, total_cores: int,
+                     target_partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Spark settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of input (never
+    fewer than two waves of tasks); adaptive execution then coalesces small partitions,
+    splits skewed ones in joins and turns joins into broadcasts only when the measured
+    size of one side is below the broadcast threshold.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.parquet.filterPushdown": "true",
+    }

@@ -79,3 +79,12 @@ def test_cohort_rules_are_case_sensitive(spark):
 def test_flags_need_exact_y(spark):
     got = dict(one_col(spark, ["Y", "y", " Y", "N", None]).select("v", flag_set("v")).collect())
     assert got == {"Y": True, "y": False, " Y": False, "N": False, None: False}
+
+
+def test_cluster_settings_scale_with_input():
+    from cohortlens.session import cluster_settings
+    small = cluster_settings(10 * 1024 ** 2, 8)
+    large = cluster_settings(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
