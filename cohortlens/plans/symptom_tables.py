@@ -210,18 +210,27 @@ def top_symptoms_by_state(spark: SparkSession, folder: str, k: int = 5) -> DataF
 
 def symptom_frequency_distinct_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort: distinct reports naming each kept term, as a share of the cohort's
-    distinct reports. Repeated rows and the join fan-out change nothing."""
+    distinct reports. Repeated rows and the join fan-out change nothing.
+
+    Each table is read once: the report's distinct terms carry a NULL term for reports whose
+    symptom rows hold no kept term, so one join gives both the per-term report counts and
+    the cohort sizes.
+    """
     t = read_case_tables(spark, folder)
     with_age = t.reports.where(parse_age("CAGE_YR").isNotNull()).select("VAERS_ID")
     cohort_ids = (t.vaccines.where(cohort_filter())
                   .select("VAERS_ID", cohort_of().alias("cohort")).distinct()
-                  .join(with_age, "VAERS_ID", "left_semi")
-                  .join(t.symptoms.select("VAERS_ID"), "VAERS_ID", "left_semi"))
-    terms = (t.symptoms.select("VAERS_ID", F.explode(F.array(*SLOTS_4)).alias("symptom"))
-             .where(is_kept_mention("symptom")).distinct())
-    counts = cohort_ids.join(terms, "VAERS_ID").groupBy("cohort", "symptom").agg(
-        F.count(F.lit(1)).alias("reports"))
-    totals = cohort_ids.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_reports"))
+                  .join(with_age, "VAERS_ID", "left_semi"))
+    term = F.explode(F.array(*SLOTS_4))
+    terms = (t.symptoms.select("VAERS_ID", term.alias("symptom"))
+             .select("VAERS_ID", F.when(is_kept_mention("symptom"), F.col("symptom")).alias("symptom"))
+             .distinct())
+    joined = cohort_ids.join(terms, "VAERS_ID")
+    levels = joined.groupingSets([["cohort", "symptom"], ["cohort"]], "cohort", "symptom").agg(
+        F.count_distinct("VAERS_ID").alias("reports"), F.grouping_id().alias("level"))
+    totals = (levels.where(F.col("level") != 0)
+              .select("cohort", F.col("reports").alias("cohort_reports")))
+    counts = levels.where((F.col("level") == 0) & F.col("symptom").isNotNull())
     return (counts.join(totals, "cohort")
             .select("cohort", "symptom", "reports",
                     (F.col("reports") / F.col("cohort_reports")).alias("share")))
