@@ -32,13 +32,17 @@ def is_kept_mention(c="symptom") -> Column:
     return ~is_missing(c) & ~c.isin(*EXCLUDED_TERMS)
 
 
-def cohort_vaccine_counts(vaccines: DataFrame, vaccine_where=None) -> DataFrame:
-    """``VAERS_ID, cohort, n_vax``: vaccine rows of each report per manufacturer cohort."""
+def cohort_vaccine_counts(vaccines: DataFrame, vaccine_where=None, vaccine_key: Column = None,
+                          vaccine_key_name: str = None) -> DataFrame:
+    """``VAERS_ID, cohort, [<vaccine_key_name>,] n_vax``: vaccine rows of each report per
+    manufacturer cohort, and per value of an optional vaccine-level key."""
     v = vaccines.where(cohort_filter())
     if vaccine_where is not None:
         v = v.where(vaccine_where)
-    return (v.select("VAERS_ID", cohort_of().alias("cohort"))
-            .groupBy("VAERS_ID", "cohort").agg(F.count(F.lit(1)).alias("n_vax")))
+    keys = ["VAERS_ID", "cohort"] + ([vaccine_key_name] if vaccine_key is not None else [])
+    extra = [vaccine_key.alias(vaccine_key_name)] if vaccine_key is not None else []
+    return (v.select("VAERS_ID", cohort_of().alias("cohort"), *extra)
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_vax")))
 
 
 def report_key_counts(reports: DataFrame, key: Column, key_name: str) -> DataFrame:
@@ -59,19 +63,22 @@ def slot_term_counts(symptoms: DataFrame, slots=SLOTS_4) -> DataFrame:
 
 def mention_cube(vaccines: DataFrame, symptoms: DataFrame, reports: DataFrame,
                  key: Column = None, key_name: str = "age_band", slots=SLOTS_4,
-                 vaccine_where=None) -> DataFrame:
+                 vaccine_where=None, vaccine_key: Column = None,
+                 vaccine_key_name: str = None) -> DataFrame:
     """``cohort, <key_name>, symptom, mentions`` over joined rows with a known age.
 
     ``key`` is a report-level grouping over the report columns and the parsed ``age`` (the
     age band by default); NULL keys, NULL symptoms,
     missing markers and excluded terms are all kept, so ``mentions`` sums to
-    ``len(slots)`` times the cohort's joined rows.
+    ``len(slots)`` times the cohort's joined rows. An optional ``vaccine_key`` (a column of
+    the vaccine rows, such as the dose number) adds a vaccine-level grouping.
     """
     if key is None:
         key = age_band("age")
-    v = cohort_vaccine_counts(vaccines, vaccine_where)
+    v = cohort_vaccine_counts(vaccines, vaccine_where, vaccine_key, vaccine_key_name)
     r = report_key_counts(reports, key, key_name)
     s = slot_term_counts(symptoms, slots)
+    groups = ["cohort", key_name] + ([vaccine_key_name] if vaccine_key is not None else [])
     return (v.join(r, "VAERS_ID").join(s, "VAERS_ID")
-            .groupBy("cohort", key_name, "symptom")
+            .groupBy(*groups, "symptom")
             .agg(F.sum(F.col("n_vax") * F.col("n_rep") * F.col("n_slot")).alias("mentions")))

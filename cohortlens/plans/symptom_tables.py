@@ -192,6 +192,16 @@ def symptom_frequency_by_sex(spark: SparkSession, folder: str) -> DataFrame:
     return frequency_over_kept(cube, "sex", drop_null_key=False)
 
 
+def symptom_frequency_by_dose(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort and stored dose number (``VAX_DOSE_SERIES`` of the vaccine row, NULL its own
+    group): kept mentions and their share of that cohort-dose's kept mentions. Shows whether
+    later doses shift the reported terms."""
+    cube = _cube(spark, folder, key=F.lit(None).cast("string"), key_name="all_ages",
+                 vaccine_key=F.col("VAX_DOSE_SERIES"), vaccine_key_name="dose")
+    return (frequency_over_kept(cube.drop("all_ages"), "dose", drop_null_key=False)
+            .select("cohort", "dose", "symptom", "symptom_count", "freq"))
+
+
 def normalized_state(c="STATE"):
     """``STATE`` trimmed and upper-cased; NULL when missing."""
     c = F.col(c) if isinstance(c, str) else c
@@ -380,3 +390,19 @@ SELECT t.cohort, t.symptom, CAST(count(DISTINCT t.VAERS_ID) AS BIGINT) AS report
        count(DISTINCT t.VAERS_ID) / any_value(n.n) AS share
 FROM terms t JOIN totals n ON n.cohort = t.cohort
 WHERE {q.kept('t.symptom')} GROUP BY t.cohort, t.symptom"""
+
+SYMPTOM_FREQUENCY_BY_DOSE_SQL = f"""
+WITH base AS (
+    SELECT {q.cohort('v.VAX_MANU')} AS cohort, v.VAX_DOSE_SERIES AS dose,
+           s.SYMPTOM1, s.SYMPTOM2, s.SYMPTOM3, s.SYMPTOM4
+    FROM case_vaccines v JOIN case_symptoms s ON s.VAERS_ID = v.VAERS_ID
+    JOIN case_reports r ON r.VAERS_ID = v.VAERS_ID
+    WHERE {q.age('r.CAGE_YR')} IS NOT NULL AND {q.cohort('v.VAX_MANU')} IS NOT NULL),
+m AS (SELECT cohort, dose, SYMPTOM1 AS symptom FROM base
+      UNION ALL SELECT cohort, dose, SYMPTOM2 FROM base
+      UNION ALL SELECT cohort, dose, SYMPTOM3 FROM base
+      UNION ALL SELECT cohort, dose, SYMPTOM4 FROM base),
+c AS (SELECT cohort, dose, symptom, count(*) AS n FROM m WHERE {q.kept('symptom')}
+      GROUP BY cohort, dose, symptom)
+SELECT cohort, dose, symptom, CAST(n AS BIGINT) AS symptom_count,
+       n / sum(n) OVER (PARTITION BY cohort, dose) AS freq FROM c"""
