@@ -34,12 +34,22 @@ def read_latest_table(spark: SparkSession, root: str, name: str, schema: StructT
 
 
 def merge_latest(spark: SparkSession, batches, root: str, name: str, schema: StructType,
-                 key: str = "VAERS_ID", part_width: int = DEFAULT_PART_WIDTH) -> bool:
+                 key: str = "VAERS_ID", part_width: int = DEFAULT_PART_WIDTH,
+                 sequential: bool = False) -> bool:
     """Merge the not-yet-merged ``(batch_id, DataFrame)`` pairs into table ``name`` under
-    ``root``; returns whether anything was merged."""
+    ``root``; returns whether anything was merged.
+
+    Batch ids are remembered in the commit record. With ``sequential`` the ids are
+    increasing integers (micro-batch numbers): only the latest is kept, and any id at or
+    below it counts as merged, so the record stays one id long however long a stream runs.
+    """
     record = latest_commit(spark, root, name)
     done = set(record["batches"] or []) if record is not None else set()
-    pending = [(b, df) for b, df in batches if b not in done]
+    if sequential:
+        last = max((int(b) for b in done), default=-1)
+        pending = [(b, df) for b, df in batches if int(b) > last]
+    else:
+        pending = [(b, df) for b, df in batches if b not in done]
     if not pending:
         return False
     part = F.floor(F.col(key) / F.lit(part_width)).cast("long")
@@ -57,8 +67,9 @@ def merge_latest(spark: SparkSession, batches, root: str, name: str, schema: Str
     out = version_path(root, name, version)
     latest_versions(incoming).withColumn("part", part).write.partitionBy("part").parquet(out)
     manifest.update({p: f"{out}/part={p}" for p in touched})
-    commit(spark, root, name, version, "parquet", batches=sorted(done | {b for b, _ in pending}),
-           parts=manifest)
+    merged_ids = ({str(max(int(b) for b, _ in pending))} if sequential
+                  else done | {b for b, _ in pending})
+    commit(spark, root, name, version, "parquet", batches=sorted(merged_ids), parts=manifest)
     return True
 
 

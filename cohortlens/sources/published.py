@@ -114,23 +114,24 @@ def read_published(spark: SparkSession, root: str, name: str, schema: StructType
 
 # --- append-only results ------------------------------------------------------------------
 
-def committed_batches(spark: SparkSession, root: str, name: str) -> set:
-    """Batch ids already committed to ``name``."""
+def is_committed(spark: SparkSession, root: str, name: str, batch_id: str) -> bool:
+    """Whether batch ``batch_id`` is already committed to ``name`` (a filtered scan of the
+    commit log; nothing but the answer comes back)."""
     path = f"{root.rstrip('/')}/{name}/_commits"
     try:
-        rows = (spark.read.schema(COMMIT_SCHEMA).json(path)
-                .select(F.explode("batches").alias("b")).distinct().collect())
+        hits = (spark.read.schema(COMMIT_SCHEMA).json(path)
+                .where(F.array_contains("batches", batch_id)).limit(1).count())
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return set()
+            return False
         raise
-    return {r["b"] for r in rows}
+    return hits > 0
 
 
 def append_batch(df: DataFrame, root: str, name: str, batch_id: str, fmt: str = "parquet") -> bool:
     """Append ``df`` to the append-only result ``name`` as batch ``batch_id``, unless that
     batch is already committed (a replay). Returns whether anything was written."""
-    if batch_id in committed_batches(df.sparkSession, root, name):
+    if is_committed(df.sparkSession, root, name, batch_id):
         return False
     publish(df, root, name, fmt=fmt, batches=[batch_id])
     return True

@@ -147,7 +147,8 @@ def run_death_alerts(spark: SparkSession, source: str, root: str,
 
 def _merge_latest(root: str, name: str):
     def write(batch: DataFrame, epoch: int):
-        merge_latest(batch.sparkSession, [(f"epoch-{epoch}", batch)], root, name, REPORTS_SCHEMA)
+        merge_latest(batch.sparkSession, [(str(epoch), batch)], root, name, REPORTS_SCHEMA,
+                     sequential=True)
     return write
 
 

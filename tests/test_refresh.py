@@ -47,3 +47,19 @@ def test_merge_rewrites_only_the_touched_id_ranges(spark, odd, workdir):
     assert second[max(second)] != first[max(first)]        # touched range was rewritten
     assert_same(read_latest_table(spark, root, "latest", REPORTS_SCHEMA), duck(odd),
                 REFRESH_LATEST_REPORTS_SQL)
+
+
+def test_sequential_batches_keep_one_id_and_skip_replays(spark, odd, workdir):
+    from pyspark.sql import functions as F
+    from cohortlens.sources.schemas import REPORTS_SCHEMA
+    reports = read_table(spark, odd, "case_reports")
+    parts = reports.randomSplit([1.0, 1.0], seed=9)
+    root = os.path.join(workdir, "s")
+    assert merge_latest(spark, [("0", parts[0])], root, "t", REPORTS_SCHEMA, sequential=True)
+    assert merge_latest(spark, [("1", parts[1])], root, "t", REPORTS_SCHEMA, sequential=True)
+    assert latest_commit(spark, root, "t")["batches"] == ["1"]
+    # A replay of an earlier micro-batch changes nothing.
+    assert not merge_latest(spark, [("0", parts[0].where(F.lit(False)))], root, "t",
+                            REPORTS_SCHEMA, sequential=True)
+    assert_same(read_latest_table(spark, root, "t", REPORTS_SCHEMA), duck(odd),
+                REFRESH_LATEST_REPORTS_SQL)
