@@ -1,5 +1,6 @@
 """Typed ingest, validation and CSV exchange of the raw tables."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,11 +118,28 @@ def csv_export_reimport(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, root, "case_symptoms_csv", SYMPTOMS_SCHEMA)
 
 
+def _smallest_ids(n: int):
+    def per_task(batches):
+        best = None
+        for pdf in batches:
+            ids = pd.Series(pdf["VAERS_ID"].unique())
+            best = ids if best is None else pd.Series(pd.concat([best, ids]).unique())
+            best = best.nsmallest(n)
+        if best is not None:
+            yield pd.DataFrame({"VAERS_ID": best.astype("int64").values})
+    return per_task
+
+
 def preview_reports(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """Every row of the ``n`` smallest report ids, ordered by id. The id list is at most
-    ``n`` long, so broadcasting it is safe at any input size."""
+    """Every row of the ``n`` smallest report ids, ordered by id.
+
+    Each task keeps only its own ``n`` smallest distinct ids, so at most ``n`` ids per task
+    leave it (the global ``n`` smallest are always among them) instead of a shuffle of every
+    id. The final list is at most ``n`` long, so broadcasting it is safe at any input size.
+    """
     reports = read_table(spark, folder, REPORTS)
-    first_ids = reports.select("VAERS_ID").distinct().orderBy("VAERS_ID").limit(n)
+    candidates = reports.select("VAERS_ID").mapInPandas(_smallest_ids(n), "VAERS_ID long")
+    first_ids = candidates.distinct().orderBy("VAERS_ID").limit(n)
     return (reports.join(F.broadcast(first_ids), "VAERS_ID", "left_semi")
             .orderBy("VAERS_ID"))
 
