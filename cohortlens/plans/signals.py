@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.cohort import cohort_of
 from cohortlens.operators.mentions import SLOTS_5, is_kept_mention
 from cohortlens.plans import sql_snippets as q
+from cohortlens.plans.trends import normalized_lot
 from cohortlens.session import cut_lineage
 from cohortlens.sources.tables import SYMPTOMS, read_case_tables, read_table
 
@@ -51,6 +52,43 @@ def disproportionality_scores(spark: SparkSession, folder: str) -> DataFrame:
                         ror.alias("ror"))
 
 
+def _ratios(cells: DataFrame) -> DataFrame:
+    a_, b_, c_, d_ = (F.col(x).cast("double") for x in "abcd")
+    prr = F.try_divide(F.try_divide(a_, a_ + b_), F.try_divide(c_, c_ + d_))
+    ror = F.try_divide(a_ * d_, b_ * c_)
+    return cells.withColumn("prr", prr).withColumn("ror", ror)
+
+
+def lot_disproportionality(spark: SparkSession, folder: str, min_reports: int = 3) -> DataFrame:
+    """``VAX_MANU, lot, symptom, a, b, c, d, prr, ror``: each COVID-19 lot against the other
+    lots of the same manufacturer. Reports are those naming the lot (normalised as in
+    ``lot_report_counts``) with a symptom row; ``a`` counts the lot's reports with the term,
+    ``c`` the maker's other reports with it. Cells with fewer than ``min_reports`` reports
+    (``a``) are left out, the usual minimum for a reporting-ratio signal."""
+    t = read_case_tables(spark, folder)
+    lots = cut_lineage(
+        t.vaccines.where((F.col("VAX_TYPE") == "COVID19") & F.col("VAX_MANU").isNotNull())
+        .select("VAX_MANU", normalized_lot().alias("lot"), "VAERS_ID")
+        .where(F.col("lot").isNotNull()).distinct()
+        .join(t.symptoms.select("VAERS_ID"), "VAERS_ID", "left_semi"))
+    makers = lots.select("VAX_MANU", "VAERS_ID").distinct()
+    terms = report_terms(t.symptoms)
+    a = (lots.join(terms, "VAERS_ID").groupBy("VAX_MANU", "lot", "symptom")
+         .agg(F.count(F.lit(1)).alias("a")).where(F.col("a") >= min_reports))
+    n_lot = lots.groupBy("VAX_MANU", "lot").agg(F.count(F.lit(1)).alias("n_lot"))
+    n_maker_term = (makers.join(terms, "VAERS_ID").groupBy("VAX_MANU", "symptom")
+                    .agg(F.count(F.lit(1)).alias("n_maker_term")))
+    n_maker = makers.groupBy("VAX_MANU").agg(F.count(F.lit(1)).alias("n_maker"))
+    cells = (a.join(n_lot, ["VAX_MANU", "lot"]).join(n_maker_term, ["VAX_MANU", "symptom"])
+             .join(n_maker, "VAX_MANU")
+             .select("VAX_MANU", "lot", "symptom", "a",
+                     (F.col("n_lot") - F.col("a")).alias("b"),
+                     (F.col("n_maker_term") - F.col("a")).alias("c"),
+                     (F.col("n_maker") - F.col("n_lot") - F.col("n_maker_term") + F.col("a"))
+                     .alias("d")))
+    return _ratios(cells)
+
+
 def symptom_cooccurrence_pairs(spark: SparkSession, folder: str, min_reports: int = 2) -> DataFrame:
     """Unordered pairs of different terms named together on at least ``min_reports`` reports.
 
@@ -106,3 +144,27 @@ WITH {_TERMS}
 SELECT x.symptom AS term_a, y.symptom AS term_b, CAST(count(*) AS BIGINT) AS reports
 FROM terms x JOIN terms y ON x.VAERS_ID = y.VAERS_ID AND x.symptom < y.symptom
 GROUP BY x.symptom, y.symptom HAVING count(*) >= 2"""
+
+LOT_DISPROPORTIONALITY_SQL = f"""
+WITH {_TERMS},
+lots AS (SELECT DISTINCT VAX_MANU, upper(replace(VAX_LOT, ' ', '')) AS lot, VAERS_ID
+         FROM case_vaccines
+         WHERE VAX_TYPE = 'COVID19' AND VAX_MANU IS NOT NULL AND NOT {q.missing('VAX_LOT')}
+           AND upper(replace(VAX_LOT, ' ', '')) NOT IN ('', 'UNKNOWN')
+           AND VAERS_ID IN (SELECT VAERS_ID FROM case_symptoms)),
+makers AS (SELECT DISTINCT VAX_MANU, VAERS_ID FROM lots),
+a AS (SELECT l.VAX_MANU, l.lot, t.symptom, count(*) AS a FROM lots l JOIN terms t ON t.VAERS_ID = l.VAERS_ID
+      GROUP BY l.VAX_MANU, l.lot, t.symptom HAVING count(*) >= 3),
+n_lot AS (SELECT VAX_MANU, lot, count(*) AS n FROM lots GROUP BY VAX_MANU, lot),
+n_mt AS (SELECT m.VAX_MANU, t.symptom, count(*) AS n FROM makers m JOIN terms t ON t.VAERS_ID = m.VAERS_ID
+         GROUP BY m.VAX_MANU, t.symptom),
+n_m AS (SELECT VAX_MANU, count(*) AS n FROM makers GROUP BY VAX_MANU),
+cells AS (
+    SELECT a.VAX_MANU, a.lot, a.symptom, a.a, n_lot.n - a.a AS b, n_mt.n - a.a AS c,
+           n_m.n - n_lot.n - n_mt.n + a.a AS d
+    FROM a JOIN n_lot USING (VAX_MANU, lot) JOIN n_mt USING (VAX_MANU, symptom) JOIN n_m USING (VAX_MANU))
+SELECT VAX_MANU, lot, symptom, CAST(a AS BIGINT) AS a, CAST(b AS BIGINT) AS b, CAST(c AS BIGINT) AS c,
+       CAST(d AS BIGINT) AS d,
+       CASE WHEN c = 0 OR c + d = 0 THEN NULL ELSE (a / (a + b)) / (c / (c + d)) END AS prr,
+       CASE WHEN b * c = 0 THEN NULL ELSE (a * d) / (b * c) END AS ror
+FROM cells"""
