@@ -89,20 +89,41 @@ def lot_disproportionality(spark: SparkSession, folder: str, min_reports: int =
     return _ratios(cells)
 
 
-def symptom_cooccurrence_pairs(spark: SparkSession, folder: str, min_reports: int = 2) -> DataFrame:
+def term_pairs(terms: DataFrame, terms_per_task: int = 256) -> DataFrame:
+    """``VAERS_ID, term_a, term_b`` with ``term_a < term_b`` for every pair of a report's
+    distinct terms.
+
+    A report naming ``m`` terms has ``m^2/2`` pairs. So that one report with very many terms
+    does not form them all in one task, its left-hand terms are split into
+    ``ceil(m / terms_per_task)`` salt groups and its right-hand terms are copied once per
+    group; the join on (report, salt) then spreads its pairs over that many tasks. Reports
+    with up to ``terms_per_task`` terms get one group and are not copied.
+    """
+    salts = (terms.groupBy("VAERS_ID").agg(F.count(F.lit(1)).alias("m"))
+             .select("VAERS_ID", F.greatest(F.ceil(F.col("m") / F.lit(terms_per_task)),
+                                            F.lit(1)).cast("int").alias("n_salt")))
+    salted = terms.join(salts, "VAERS_ID")
+    left = salted.select("VAERS_ID", F.col("symptom").alias("term_a"),
+                         F.pmod(F.xxhash64("symptom"), F.col("n_salt")).cast("int").alias("salt"))
+    right = salted.select("VAERS_ID", F.col("symptom").alias("term_b"),
+                          F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"))
+    return (left.join(right, ["VAERS_ID", "salt"]).where(F.col("term_a") < F.col("term_b"))
+            .select("VAERS_ID", "term_a", "term_b"))
+
+
+def symptom_cooccurrence_pairs(spark: SparkSession, folder: str, min_reports: int = 2,
+                               terms_per_task: int = 256) -> DataFrame:
     """Unordered pairs of different terms named together on at least ``min_reports`` reports.
 
     A pair can only reach the threshold if each of its terms does, so terms on fewer reports
     are dropped before pairing; pairs are then formed within each report (a report's own
-    term list, de-duplicated) and counted.
+    term list, de-duplicated, salted when it is long) and counted with partial aggregation.
     """
     terms = report_terms(read_table(spark, folder, SYMPTOMS))
     frequent = (terms.groupBy("symptom").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_reports).select("symptom"))
     kept = terms.join(frequent, "symptom", "left_semi")
-    left = kept.select("VAERS_ID", F.col("symptom").alias("term_a"))
-    right = kept.select("VAERS_ID", F.col("symptom").alias("term_b"))
-    pairs = left.join(right, "VAERS_ID").where(F.col("term_a") < F.col("term_b"))
+    pairs = term_pairs(kept, terms_per_task)
     return (pairs.groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("reports"))
             .where(F.col("reports") >= min_reports))
 

@@ -42,3 +42,17 @@ def test_star_edges_link_each_group_to_its_smallest_member(spark):
     nodes = spark.createDataFrame(rows, "id long, k string")
     edges = sorted(star_edges(nodes, "id", ["k"]).collect())
     assert edges == [(2, 1), (3, 1)]
+
+
+def test_salted_term_pairs_equal_brute_force(spark):
+    from itertools import combinations
+
+    from cohortlens.plans.signals import term_pairs
+    # Made-up term lists: one long report and several short ones.
+    rows = [(1, f"t{i:03d}") for i in range(40)] + [(2, "a"), (2, "b"), (2, "c"), (3, "a"), (4, "z")]
+    terms = spark.createDataFrame(rows, "VAERS_ID long, symptom string")
+    want = sorted((rid, a, b) for rid in {r for r, _ in rows}
+                  for a, b in combinations(sorted(t for r, t in rows if r == rid), 2))
+    for per_task in (3, 7, 256):
+        got = sorted(tuple(r) for r in term_pairs(terms, per_task).collect())
+        assert got == want, per_task
