@@ -39,6 +39,19 @@ def bind_columns(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def cast_by_name(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select ``schema``'s columns by name and cast them to its types, keeping text exactly
+    as stored (missing markers included); absent columns raise."""
+    present = set(df.columns)
+    absent = [f.name for f in schema.fields if f.name not in present]
+    if absent:
+        raise MissingColumnsError(f"input lacks columns {absent}; it has {sorted(present)}")
+    types = dict(df.dtypes)
+    return df.select(*[
+        (F.col(f.name) if types[f.name] == f.dataType.simpleString()
+         else F.col(f.name).try_cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
 def ingest_reports(raw: DataFrame) -> DataFrame:
     """Typed report table plus the derived whole-year ``age``."""
     typed = bind_columns(raw, REPORTS_SCHEMA)

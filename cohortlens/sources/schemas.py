@@ -37,3 +37,6 @@ SYMPTOMS_SCHEMA = _schema([
 
 REPORT_COLUMNS = tuple(f.name for f in REPORTS_SCHEMA.fields)
 SYMPTOM_COLUMNS = ("SYMPTOM1", "SYMPTOM2", "SYMPTOM3", "SYMPTOM4", "SYMPTOM5")
+
+SCHEMAS = {"case_reports": REPORTS_SCHEMA, "case_vaccines": VACCINES_SCHEMA,
+           "case_symptoms": SYMPTOMS_SCHEMA}

@@ -99,3 +99,30 @@ def test_quarantine_reasons_sorted_and_clean_rows_complete(spark, odd):
     for r in bad:
         assert r.reasons == sorted(set(r.reasons)) and set(r.reasons) <= set(RULES)
     assert len(bad) <= read_table(spark, odd, "case_reports").count()
+
+
+def test_analyses_read_raw_csv_folders(spark, sf0001, workdir):
+    from cohortlens.plans import outcomes, symptom_tables
+    from cohortlens.sources.csv_io import WRITE_OPTIONS
+    from cohortlens.sources.tables import INPUT_ENCODING_CONF, INPUT_FORMAT_CONF, read_table
+    folder = f"{workdir}/csv"
+    for name in ("case_reports", "case_vaccines", "case_symptoms"):
+        (read_table(spark, sf0001, name).write.options(**WRITE_OPTIONS)
+         .csv(f"{folder}/{name}.csv"))
+    want_top = symptom_tables.top_symptoms(spark, sf0001).collect()
+    want_pct = outcomes.death_percentage(spark, sf0001).collect()
+    spark.conf.set(INPUT_FORMAT_CONF, "csv")
+    spark.conf.set(INPUT_ENCODING_CONF, "UTF-8")
+    try:
+        assert sorted(symptom_tables.top_symptoms(spark, folder).collect()) == sorted(want_top)
+        assert sorted(outcomes.death_percentage(spark, folder).collect(),
+                      key=lambda r: str(r.VAX_MANU)) == sorted(want_pct, key=lambda r: str(r.VAX_MANU))
+        raw = read_table(spark, folder, "case_reports")
+        assert raw.exceptAll(read_table_parquet(spark, sf0001)).count() == 0
+    finally:
+        spark.conf.unset(INPUT_FORMAT_CONF)
+        spark.conf.unset(INPUT_ENCODING_CONF)
+
+
+def read_table_parquet(spark, folder):
+    return spark.read.parquet(f"{folder}/case_reports.parquet")
