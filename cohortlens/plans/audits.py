@@ -1,14 +1,13 @@
 """Data-quality audits of the raw tables: missing values, name variants, repeated and
 conflicting report versions, orphan ids, inconsistent ages and impossible dates."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.age import parse_age, parse_decimal
 from cohortlens.functions.dates import parse_mdy_date
 from cohortlens.functions.missing import MISSING_MARKERS, is_marker
+from cohortlens.operators.reshape import stack_results
 from cohortlens.plans import sql_snippets as q
 from cohortlens.sources.schemas import (REPORT_COLUMNS, REPORTS_SCHEMA, SYMPTOMS_SCHEMA,
                                         VACCINES_SCHEMA)
@@ -42,8 +41,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, textual missing markers and blank text per column of the three raw tables."""
-    return reduce(DataFrame.unionByName,
-                  [column_profile(read_table(spark, folder, t), t) for t in RAW_TABLES])
+    return stack_results(*[column_profile(read_table(spark, folder, t), t) for t in RAW_TABLES])
 
 
 def manufacturer_name_variants(spark: SparkSession, folder: str) -> DataFrame:

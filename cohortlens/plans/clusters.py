@@ -1,13 +1,12 @@
 """Probable duplicate reports: reports linked through a shared manufacturer report number,
 or through identical patient and vaccination details, grouped transitively."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.missing import null_if_missing
 from cohortlens.operators.components import connected_components, star_edges
+from cohortlens.operators.reshape import stack_results
 from cohortlens.plans import sql_snippets as q
 from cohortlens.sources.tables import REPORTS, read_table
 
@@ -25,8 +24,7 @@ def duplicate_report_clusters(spark: SparkSession, folder: str) -> DataFrame:
     r = read_table(spark, folder, REPORTS)
     cols = sorted({c for rule in LINK_RULES for c in rule})
     nodes = r.select("VAERS_ID", *[null_if_missing(c).alias(c) for c in cols]).distinct()
-    edges = reduce(DataFrame.unionByName,
-                   [star_edges(nodes, "VAERS_ID", list(rule)) for rule in LINK_RULES])
+    edges = stack_results(*[star_edges(nodes, "VAERS_ID", list(rule)) for rule in LINK_RULES])
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comp.join(sizes, "component")
