@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cohort import cohort_of
+from cohortlens.functions.dates import parse_mdy_date
 from cohortlens.operators.mentions import SLOTS_5, is_kept_mention
 from cohortlens.plans import sql_snippets as q
 from cohortlens.plans.trends import normalized_lot
@@ -111,6 +112,39 @@ def term_pairs(terms: DataFrame, terms_per_task: int = 256) -> DataFrame:
             .select("VAERS_ID", "term_a", "term_b"))
 
 
+def signal_trend_by_quarter(spark: SparkSession, folder: str, min_reports: int = 3) -> DataFrame:
+    """``quarter, cohort, symptom, a, b, c, d, prr, ror``: the cohort-against-other-COVID-19
+    scores of :func:`disproportionality_scores`, computed within each received quarter.
+
+    A report belongs to the quarter of its earliest readable ``RECVDATE``; reports without
+    one are left out. Cells with fewer than ``min_reports`` reports (``a``) are left out.
+    """
+    t = read_case_tables(spark, folder)
+    first = (t.reports.select("VAERS_ID", parse_mdy_date("RECVDATE").alias("received"))
+             .where(F.col("received").isNotNull())
+             .groupBy("VAERS_ID").agg(F.trunc(F.min("received"), "quarter").alias("quarter")))
+    covid = cut_lineage(
+        t.vaccines.where(F.col("VAX_TYPE") == "COVID19")
+        .select("VAERS_ID", cohort_of().alias("cohort")).distinct()
+        .join(t.symptoms.select("VAERS_ID"), "VAERS_ID", "left_semi")
+        .join(first, "VAERS_ID"))
+    universe = covid.select("VAERS_ID", "quarter").distinct()
+    members = covid.where(F.col("cohort").isNotNull())
+    terms = cut_lineage(report_terms(t.symptoms).join(universe, "VAERS_ID"))
+    a = (members.join(terms, ["VAERS_ID", "quarter"]).groupBy("quarter", "cohort", "symptom")
+         .agg(F.count(F.lit(1)).alias("a")).where(F.col("a") >= min_reports))
+    n_term = terms.groupBy("quarter", "symptom").agg(F.count(F.lit(1)).alias("n_term"))
+    n_cohort = members.groupBy("quarter", "cohort").agg(F.count(F.lit(1)).alias("n_cohort"))
+    n_all = universe.groupBy("quarter").agg(F.count(F.lit(1)).alias("n_all"))
+    cells = (a.join(n_term, ["quarter", "symptom"]).join(n_cohort, ["quarter", "cohort"])
+             .join(n_all, "quarter")
+             .select("quarter", "cohort", "symptom", "a",
+                     (F.col("n_cohort") - F.col("a")).alias("b"),
+                     (F.col("n_term") - F.col("a")).alias("c"),
+                     (F.col("n_all") - F.col("n_cohort") - F.col("n_term") + F.col("a")).alias("d")))
+    return _ratios(cells)
+
+
 def symptom_cooccurrence_pairs(spark: SparkSession, folder: str, min_reports: int = 2,
                                terms_per_task: int = 256) -> DataFrame:
     """Unordered pairs of different terms named together on at least ``min_reports`` reports.
@@ -189,3 +223,30 @@ SELECT VAX_MANU, lot, symptom, CAST(a AS BIGINT) AS a, CAST(b AS BIGINT) AS b, C
        CASE WHEN c = 0 OR c + d = 0 THEN NULL ELSE (a / (a + b)) / (c / (c + d)) END AS prr,
        CASE WHEN b * c = 0 THEN NULL ELSE (a * d) / (b * c) END AS ror
 FROM cells"""
+
+SIGNAL_TREND_BY_QUARTER_SQL = f"""
+WITH {_TERMS},
+first AS (SELECT VAERS_ID, CAST(date_trunc('quarter', min({q.mdy_date('RECVDATE')})) AS DATE) AS quarter
+          FROM case_reports WHERE {q.mdy_date('RECVDATE')} IS NOT NULL GROUP BY VAERS_ID),
+covid AS (SELECT DISTINCT v.VAERS_ID, {q.cohort('v.VAX_MANU')} AS cohort, f.quarter
+          FROM case_vaccines v JOIN first f ON f.VAERS_ID = v.VAERS_ID
+          WHERE v.VAX_TYPE = 'COVID19' AND v.VAERS_ID IN (SELECT VAERS_ID FROM case_symptoms)),
+universe AS (SELECT DISTINCT VAERS_ID, quarter FROM covid),
+members AS (SELECT * FROM covid WHERE cohort IS NOT NULL),
+ut AS (SELECT t.VAERS_ID, t.symptom, u.quarter FROM terms t JOIN universe u ON u.VAERS_ID = t.VAERS_ID),
+a AS (SELECT m.quarter, m.cohort, t.symptom, count(*) AS a
+      FROM members m JOIN ut t ON t.VAERS_ID = m.VAERS_ID AND t.quarter = m.quarter
+      GROUP BY m.quarter, m.cohort, t.symptom HAVING count(*) >= 3),
+n_term AS (SELECT quarter, symptom, count(*) AS n FROM ut GROUP BY quarter, symptom),
+n_cohort AS (SELECT quarter, cohort, count(*) AS n FROM members GROUP BY quarter, cohort),
+n_all AS (SELECT quarter, count(*) AS n FROM universe GROUP BY quarter),
+cells AS (
+    SELECT a.quarter, a.cohort, a.symptom, a.a, n_cohort.n - a.a AS b, n_term.n - a.a AS c,
+           n_all.n - n_cohort.n - n_term.n + a.a AS d
+    FROM a JOIN n_term USING (quarter, symptom) JOIN n_cohort USING (quarter, cohort)
+    JOIN n_all USING (quarter))
+SELECT quarter, cohort, symptom, CAST(a AS BIGINT) AS a, CAST(b AS BIGINT) AS b, CAST(c AS BIGINT) AS c,
+       CAST(d AS BIGINT) AS d,
+       CASE WHEN c = 0 OR c + d = 0 THEN NULL ELSE (a / (a + b)) / (c / (c + d)) END AS prr,
+       CASE WHEN b * c = 0 THEN NULL ELSE (a * d) / (b * c) END AS ror
+FROM cells"""
