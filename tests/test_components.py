@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from cohortlens.operators.components import connected_components, star_edges
 
 
@@ -37,6 +39,30 @@ def test_long_chain_and_random_graph(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("length", [130, 2000])
+def test_chain_in_shuffled_id_order(spark, length):
+    ids = list(range(length))
+    random.Random(length).shuffle(ids)
+    edges = list(zip(ids, ids[1:]))
+    got = connected_components(spark.createDataFrame(edges, "src long, dst long"))
+    assert got.groupBy("component").count().collect() == [(0, length)]
+
+
+def test_one_key_shared_by_half_the_nodes(spark):
+    rows = [(i, "shared" if i % 2 else f"own{i // 4}") for i in range(1, 3001)]
+    edges = star_edges(spark.createDataFrame(rows, "id long, k string"), "id", ["k"])
+    members = {}
+    for i, k in rows:
+        members.setdefault(k, []).append(i)
+    want = {i: min(m) for m in members.values() if len(m) > 1 for i in m}
+    assert dict(connected_components(edges).collect()) == want
+
+
+def test_no_edges(spark):
+    none = spark.createDataFrame([(1, 1), (None, 2)], "src long, dst long")
+    assert connected_components(none).collect() == []
+
+
 def test_star_edges_link_each_group_to_its_smallest_member(spark):
     rows = [(1, "a"), (3, "a"), (2, "a"), (4, None), (5, "b"), (6, "c"), (6, "c")]
     nodes = spark.createDataFrame(rows, "id long, k string")
