@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.bpe import encoding_digests
+from cohortlens.llm.exact_search import integer_top_k
 from cohortlens.llm.neardup import near_duplicates
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.storage import read_corpus
+from cohortlens.llm.tree_search import nearest_neighbours
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +23,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return encoding_digests(read_corpus(spark, folder, "documents"))
+
+
+def best_integer_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector, exactly, in integer arithmetic."""
+    return integer_top_k(read_corpus(spark, folder, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty nearest neighbours of every twentieth vector."""
+    return nearest_neighbours(read_corpus(spark, folder, "embeddings"))
