@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.bpe import encoding_digests
 from cohortlens.llm.exact_search import integer_top_k
+from cohortlens.llm.lm_score import language_scores
 from cohortlens.llm.neardup import near_duplicates
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.storage import read_corpus
+from cohortlens.llm.toxicity import toxicity_scores
 from cohortlens.llm.tree_search import nearest_neighbours
 
 
@@ -33,3 +35,13 @@ def best_integer_products(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """About the twenty nearest neighbours of every twentieth vector."""
     return nearest_neighbours(read_corpus(spark, folder, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents, learned from the labelled ones."""
+    return toxicity_scores(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels"))
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is by word frequencies and by the context-mixing model."""
+    return language_scores(read_corpus(spark, folder, "documents"))
