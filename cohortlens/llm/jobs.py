@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.llm.bpe import encoding_digests
 from cohortlens.llm.exact_search import integer_top_k
 from cohortlens.llm.lm_score import language_scores
+from cohortlens.llm.main_text import main_text
 from cohortlens.llm.neardup import near_duplicates
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.storage import read_corpus
@@ -45,3 +46,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is by word frequencies and by the context-mixing model."""
     return language_scores(read_corpus(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(read_corpus(spark, folder, "pages"))
