@@ -1,6 +1,7 @@
 """The corpus operators applied to the whole tables of a folder, each ``(spark, folder)``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.llm.bpe import encoding_digests
 from cohortlens.llm.exact_search import integer_top_k
@@ -8,7 +9,9 @@ from cohortlens.llm.lm_score import language_scores
 from cohortlens.llm.main_text import main_text
 from cohortlens.llm.neardup import near_duplicates
 from cohortlens.llm.packing import pack_documents
+from cohortlens.llm.passages import repeated_passages
 from cohortlens.llm.storage import read_corpus
+from cohortlens.llm.suffix_dedup import remove_repeats
 from cohortlens.llm.toxicity import toxicity_scores
 from cohortlens.llm.tree_search import nearest_neighbours
 
@@ -51,3 +54,14 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text(read_corpus(spark, folder, "pages"))
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document has nearly the same."""
+    return repeated_passages(read_corpus(spark, folder, "documents"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document lie in 100-byte strings seen before, and a digest of the rest."""
+    return (remove_repeats(read_corpus(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     stars = keep(members.join(hubs, "bucket").select("doc_id", "hub").distinct(), "stars")
 
     wanted = stars.select("doc_id").distinct()
-    sets = keep(_full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size), "sets")
+    sets = keep(_full_sets(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi"), size), "sets")
     hub_sets = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     links = keep(stars.where("doc_id != hub").join(sets, "doc_id").join(hub_sets, "hub")
