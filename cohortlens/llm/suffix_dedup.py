@@ -20,7 +20,7 @@ from cohortlens.llm.storage import keep
 from cohortlens.llm.words import chunks, prefix_hash, range_hash
 
 PREFIX = 24
-PART_ROWS = 40_000
+PART_ROWS = 20_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -107,7 +107,7 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, places``: the anchors whose prefix occurs again, by document."""
     def prefixes(batches):
         for batch in batches:
-            for _, _, data, offsets in chunks(batch.column(1), 8 << 20):
+            for _, _, data, offsets in chunks(batch.column(1)):
                 keys, n = np.unique(anchors(data, offsets, length)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
@@ -128,7 +128,7 @@ def _sorted_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
     def run(batches):
         for number, batch in enumerate(batches):
             wanted = batch.column(2)
-            for a, b, data, offsets in chunks(batch.column(1), 8 << 20):
+            for a, b, data, offsets in chunks(batch.column(1)):
                 place, key, text, low, high = anchors(data, offsets, length)
                 lists = wanted.slice(a, b - a)
                 owner = np.repeat(np.arange(b - a), lists.value_lengths().fill_null(0).to_numpy())
