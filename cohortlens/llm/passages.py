@@ -6,8 +6,10 @@ side. The windows are the nodes of the Cartesian tree over the hashes, and only
 them are wide enough to hold a passage of ``t`` tokens, so a text is indexed in full with few keys.
 
 Windows with equal keys meet by hash. Each is compared with the earliest document that has its key,
-so a passage with a million copies gives a million pairs. Overlapping intervals of a pair of
-documents are joined over all hash functions, and the passage around them is measured token by token.
+so a passage with a million copies gives a million pairs. Pairs of documents are joined over all hash
+functions; where enough of these agree, the passage around the windows is measured token by token. A
+passage at the similarity limit of 0.8 has two agreeing functions of four with a probability of 0.97,
+an exact copy always has all four.
 """
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.storage import keep
 from cohortlens.llm.words import LOWER, chunks, mix, prefix_hash, range_hash, word_spans
 
-SHINGLE, HASHES = 5, 3
+SHINGLE, HASHES, AGREEING = 5, 4, 2               # documents are compared if so many hash functions agree
 SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
 
@@ -59,16 +61,17 @@ def _windows(docs: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             for a, b, data, offsets in chunks(batch.column(1)):
                 tokens, first, *_ = shingled(data, offsets)
-                out = [np.zeros((3, 0), np.int64)]
-                for seed in SEEDS:
+                out = [np.zeros((4, 0), np.int64)]
+                for which, seed in enumerate(SEEDS):
                     hashes = mix(tokens ^ seed)
                     for i in np.flatnonzero(np.diff(first) >= least):
                         at = np.array(compact_windows(hashes[first[i]:first[i + 1]], least), np.int64)
-                        out.append(np.stack([hashes[first[i] + at].view(np.int64), np.full(len(at), i), at]))
-                key, text, at = np.concatenate(out, axis=1)
+                        out.append(np.stack([hashes[first[i] + at].view(np.int64), np.full(len(at), i), at, np.full(len(at), 1 << which)]))
+                key, text, at, which = np.concatenate(out, axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), batch.column(0).slice(a, b - a).take(pa.array(text)), pa.array(at, pa.int32())], ["key", "doc_id", "at"])
-    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, at int")
+                    [pa.array(key), batch.column(0).slice(a, b - a).take(pa.array(text)), pa.array(at, pa.int32()),
+                     pa.array(which, pa.int32())], ["key", "doc_id", "at", "which"])
+    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, at int, which int")
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
@@ -76,16 +79,17 @@ def _tokens(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for a, b, data, offsets in chunks(batch.column(1)):
                 tokens, first, *_ = shingled(data, offsets)
-                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(tokens.view(np.int64)))
+                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array((tokens >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], ["doc_id", "tokens"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens array<int>")
 
 
-def measure(tokens: np.ndarray, source: np.ndarray, anchors: list[int], least: int, percent: int) -> list[tuple[int, int]]:
+def measure(tokens: np.ndarray, source: np.ndarray, order: np.ndarray, anchors: list[int], least: int,
+            percent: int) -> list[tuple[int, int]]:
     """The passages ``[start, end)`` of ``tokens`` around ``anchors`` that ``source`` has too: at least
-    ``least`` tokens with a Jaccard similarity of ``percent`` / 100 to where it has them."""
-    order = np.argsort(source, kind="stable")
-    at = np.minimum(np.searchsorted(source[order], tokens), len(source) - 1)
+    ``least`` tokens with a Jaccard similarity of ``percent`` / 100 to where it has them. ``order``
+    sorts ``source``."""
+    at = np.minimum(np.searchsorted(source, tokens, sorter=order), len(source) - 1)
     there = order[at]
     hit = source[there] == tokens
     gain = np.where(hit, 100 - percent, -percent).astype(np.int64)
@@ -122,17 +126,21 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
     sources = keep(windows.groupBy("key").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
                    .where("source < last").select("key", "source"), "window-sources")
     pairs = keep(windows.join(sources, "key").where("doc_id > source").groupBy("doc_id", "source")
-                 .agg(F.collect_set("at").alias("anchors")), "window-pairs")
+                 .agg(F.collect_set("at").alias("anchors"), F.bit_count(F.bit_or("which")).alias("agree"))
+                 .where(F.col("agree") >= AGREEING).drop("agree"), "window-pairs")
     wanted = pairs.select(F.explode(F.array("doc_id", "source")).alias("doc_id")).distinct()
     tokens = keep(_tokens(docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])), "tokens")
 
     def verify(batches):
+        last = None                               # pairs of one source come together: sort it once
         for batch in batches:
             rows = []
-            for i in range(batch.num_rows):
-                own, other = (np.asarray(batch.column(c)[i].values) for c in ("tokens", "source_tokens"))
-                rows += [(batch.column("doc_id")[i].as_py(), batch.column("source")[i].as_py(), a, b - a + SHINGLE - 1)
-                         for a, b in measure(own, other, batch.column("anchors")[i].as_py(), least, percent)]
+            for i, (doc_id, source) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("source").to_pylist())):
+                if source != last:
+                    last, other = source, np.asarray(batch.column("source_tokens")[i].values)
+                    order = np.argsort(other, kind="stable")
+                found = measure(np.asarray(batch.column("tokens")[i].values), other, order, batch.column("anchors")[i].as_py(), least, percent)
+                rows += [(doc_id, source, a, b - a + SHINGLE - 1) for a, b in found]
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "source_doc_id", "first_word", "n_words"])
     return (pairs.join(tokens, "doc_id")
