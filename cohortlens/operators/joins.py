@@ -12,18 +12,38 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.age import parse_age
 from cohortlens.functions.cohort import cohort_filter, cohort_of
+from cohortlens.session import cut_lineage
 
 JOINED_COLUMNS = ("VAERS_ID", "STATE", "CAGE_YR", "SEX", "DIED", "RECOVD", "L_THREAT",
                   "VAX_TYPE", "VAX_MANU", "SYMPTOM1", "SYMPTOM2", "SYMPTOM3", "SYMPTOM4")
 
 
+# Symptom rows of one report that a single task joins.
+ROWS_PER_SHARE = 10_000
+
+
+def _shared_out(symptoms: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """The tables with a ``share`` number to join on besides ``VAERS_ID``. The symptom rows of a
+    report with very many are dealt to several shares, and the other tables' rows of that report
+    are repeated in each; all other reports have the one share 0."""
+    parts = F.ceil(F.col("n") / ROWS_PER_SHARE).cast("int")
+    hot = (symptoms.groupBy("VAERS_ID").agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") > ROWS_PER_SHARE).select("VAERS_ID", parts.alias("shares")))
+    hot = cut_lineage(hot)                        # a row for each such report
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = F.pmod(F.monotonically_increasing_id(), shares).cast("int")
+    return [symptoms.join(hot, "VAERS_ID", "left").withColumn("share", dealt).drop("shares"),
+            *(t.join(hot, "VAERS_ID", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
+              for t in others)]
+
+
 def report_join(vaccines: DataFrame, symptoms: DataFrame, reports: DataFrame,
                 vaccine_where=None, known_age: bool = False) -> DataFrame:
     """Inner join of vaccine, symptom and report rows of the same report, with ``age``.
 
     Each side is pruned to the columns the output needs and filtered before the join, so the
-    filters reach the Parquet scans. Skewed report ids are split by adaptive execution's
-    skew-join handling.
+    filters reach the Parquet scans. A report with very many symptom rows is joined in shares, so
+    its rows spread over several tasks.
     """
     v = vaccines.select("VAERS_ID", "VAX_TYPE", "VAX_MANU")
     if vaccine_where is not None:
@@ -33,7 +53,8 @@ def report_join(vaccines: DataFrame, symptoms: DataFrame, reports: DataFrame,
                        parse_age("CAGE_YR").alias("age"))
     if known_age:
         r = r.where(F.col("age").isNotNull())
-    joined = v.join(s, "VAERS_ID").join(r, "VAERS_ID")
+    s, v, r = _shared_out(s, v, r)
+    joined = v.join(s, ["VAERS_ID", "share"]).join(r, ["VAERS_ID", "share"])
     return joined.select(*JOINED_COLUMNS, "age")
 
 
