@@ -58,14 +58,19 @@ def merge_latest(spark: SparkSession, batches, root: str, name: str, schema: Str
         rows = df.select(*schema.fieldNames())
         incoming = rows if incoming is None else incoming.unionByName(rows)
     manifest = _manifest(record)
+    incoming = incoming.persist()                 # read for its part numbers and again for the merge
     # The touched part numbers: at most one per id range in the batch.
     touched = [r["part"] for r in incoming.select(part.alias("part")).distinct().collect()]
+    merged = incoming
     old = [manifest[p] for p in touched if p in manifest]
     if old:
-        incoming = incoming.unionByName(spark.read.schema(schema).parquet(*old))
+        merged = merged.unionByName(spark.read.schema(schema).parquet(*old))
     version = new_version()
     out = version_path(root, name, version)
-    latest_versions(incoming).withColumn("part", part).write.partitionBy("part").parquet(out)
+    # One task and one file for each part, which holds a bounded range of ids.
+    (latest_versions(merged).withColumn("part", part).repartition("part")
+     .write.partitionBy("part").parquet(out))
+    incoming.unpersist()
     manifest.update({p: f"{out}/part={p}" for p in touched})
     merged_ids = ({str(max(int(b) for b, _ in pending))} if sequential
                   else done | {b for b, _ in pending})

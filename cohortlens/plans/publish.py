@@ -81,7 +81,7 @@ def read_top_symptoms(spark: SparkSession, root: str) -> DataFrame:
 def _write_single(df: DataFrame, root: str, name: str, schema: StructType) -> DataFrame:
     # One small file with one header row: these results have a row per manufacturer,
     # band or status, so a single writer task is enough.
-    publish(df.coalesce(1), root, name)
+    publish(df.repartition(1), root, name)
     return read_published(df.sparkSession, root, name, schema)
 
 

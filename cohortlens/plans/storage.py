@@ -2,17 +2,40 @@
 
 import hashlib
 import os
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens import __version__
 from cohortlens.session import results_dir
+from cohortlens.sources.tables import INPUT_FORMAT_CONF, RAW_TABLES
+
+
+def input_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A short text that changes when any file of the folder's raw tables is added, removed or
+    replaced. Files are listed, not read."""
+    kind = spark.conf.get(INPUT_FORMAT_CONF, "parquet")
+    listed = []
+    for name in RAW_TABLES:
+        try:
+            listed.append(spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                          .load(f"{folder.rstrip('/')}/{name}.{kind}").select("path", "modificationTime", "length"))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+    if not listed:
+        return "none"
+    one = F.conv(F.substring(F.sha2(F.concat_ws("|", "path", F.unix_micros("modificationTime"), "length"), 256), 1, 12), 16, 10)
+    files, total = reduce(DataFrame.unionByName, listed).agg(F.count(F.lit(1)), F.sum(one.cast("decimal(38,0)"))).first()
+    return f"{files}-{total}"
 
 
 def output_root(spark: SparkSession, folder: str) -> str:
-    """A results folder of its own for each input folder and library version, under the
-    session's results folder: analyses of different inputs never overwrite each other, and
-    a new release never resumes streaming checkpoints or batch logs written by an older one."""
+    """A results folder of its own for each input and library version, under the session's results
+    folder. The input is known by its path and its files, so results, merged batches and streaming
+    checkpoints of files that have been replaced are never taken for those of the new ones."""
     clean = folder.rstrip("/")
-    tag = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+    tag = hashlib.sha1(f"{clean}\n{input_fingerprint(spark, clean)}".encode("utf-8")).hexdigest()[:10]
     return f"{results_dir(spark)}/{os.path.basename(clean) or 'input'}-{tag}/v{__version__}"
