@@ -2,15 +2,15 @@
 
 Each report becomes one row: its whole-year age and a bag of tokens such as ``sex=F``,
 ``state=CA``, ``type=COVID19``, ``manu=MODERNA``, ``dose=2`` and ``term=Headache``. The
-token vocabulary is learned with a distributed count and keeps only tokens seen on enough
-reports, so the feature width follows the real vocabulary, not the data size. Per-report
+tokens are hashed into a fixed number of features, so every token counts, rare ones included, and
+no vocabulary is gathered. Per-report
 token sets are gathered after de-duplicating ``(report, token)`` pairs across the cluster,
 so no list grows beyond one report's own distinct tokens.
 """
 
 from functools import reduce
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,7 @@ from cohortlens.functions.age import parse_age
 from cohortlens.functions.missing import null_if_missing
 from cohortlens.operators.mentions import SLOTS_5, is_kept_mention
 
-# Tokens on fewer reports than this carry no signal worth a model weight.
-MIN_REPORTS_PER_TOKEN = 3
+TOKEN_FEATURES = 1 << 13
 
 
 def _tokens(df: DataFrame, prefix: str, col) -> DataFrame:
@@ -57,12 +56,11 @@ def model_inputs(rows: DataFrame) -> DataFrame:
 
 
 def feature_stages(with_age: bool):
-    """Pipeline stages building ``features``: token counts over the learned vocabulary,
+    """Pipeline stages building ``features``: which hashed tokens a report has,
     plus the scaled age and its missing flag when ``with_age``."""
-    vocab = CountVectorizer(inputCol="toks", outputCol="token_vec", binary=True,
-                            minDF=float(MIN_REPORTS_PER_TOKEN), vocabSize=1 << 18)
+    hashed = HashingTF(inputCol="toks", outputCol="token_vec", binary=True, numFeatures=TOKEN_FEATURES)
     inputs = ["token_vec", "age_x", "age_missing"] if with_age else ["token_vec"]
-    return [vocab, VectorAssembler(inputCols=inputs, outputCol="features")]
+    return [hashed, VectorAssembler(inputCols=inputs, outputCol="features")]
 
 
 def seeded_split(id_col: str, test_fraction: float, seed: int):

@@ -1,57 +1,24 @@
-"""Bounded-memory summaries: heavy hitters with a guaranteed error.
-
-Each task counts the terms of its own partition and ships only its ``k`` largest counts
-plus an upper bound for every term it dropped (the ``k+1``-th largest count, at most
-``partition_rows / (k+1)``). Summing the shipped counts and the bounds of partitions that
-dropped a term gives an estimate that never falls below the true count and exceeds it by at
-most ``total_rows / (k+1)``. The shuffle carries ``k`` rows per task whatever the vocabulary.
-"""
+"""Bounded-memory summaries: heavy hitters with a guaranteed error."""
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.session import cut_lineage
-
-
-def _partition_summary(k: int):
-    def summarize(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf["term"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        bound = int(counts.iloc[k]) if len(counts) > k else 0
-        top = counts.iloc[:k]
-        # One row per kept term, then one row (term NULL) carrying the task's bound and size.
-        yield pd.DataFrame({"term": pd.Series(top.index, dtype=object),
-                            "count": top.values.astype("int64"), "bound": bound,
-                            "partition_rows": 0})
-        yield pd.DataFrame({"term": pd.Series([None], dtype=object), "count": [0],
-                            "bound": [bound], "partition_rows": [int(counts.sum())]})
-    return summarize
-
 
 def heavy_hitters(values: DataFrame, column: str, support: float, error: float) -> DataFrame:
     """``term, approx_count, total`` for every non-NULL value of ``column`` whose estimated
-    count is at least ``support`` of all rows. Estimates are upper bounds within ``error``
-    of all rows, so every value at or above ``support`` appears and none below
+    count is at least ``support`` of all rows.
+
+    Spark's frequent-items sketch tracks a fixed number of terms per task. Its estimates are
+    upper bounds within 3.5 / (tracked terms) of all rows, and enough are tracked to keep that
+    below ``error``: every value at or above ``support`` appears and none below
     ``support - error`` does."""
-    k = math.ceil(1.0 / error)
-    # The summaries are read three times below; checkpointing them runs each task's
-    # summary once and keeps all three reads consistent.
-    summaries = cut_lineage(
-        values.select(F.col(column).alias("term")).where(F.col("term").isNotNull())
-        .mapInPandas(_partition_summary(k), "term string, count long, bound long, partition_rows long"))
-    tasks = summaries.where(F.col("term").isNull())
-    all_bounds = tasks.agg(F.sum("bound")).scalar()
-    total = tasks.agg(F.sum("partition_rows")).scalar()
-    est = (summaries.where(F.col("term").isNotNull()).groupBy("term")
-           .agg(F.sum(F.col("count") - F.col("bound")).alias("excess")))
-    return (est.select("term", (F.col("excess") + all_bounds).alias("approx_count"),
-                       total.alias("total"))
+    most = math.ceil(1 / (support - error))
+    tracked = max(most, math.ceil(2 * 3.5 / error))
+    term = F.col(column)
+    found = values.where(term.isNotNull()).agg(
+        F.call_function("approx_top_k", term, F.lit(most), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select(F.explode("top").alias("t"), "total")
+            .select(F.col("t.item").alias("term"), F.col("t.count").alias("approx_count"), "total")
             .where(F.col("approx_count") >= F.lit(support) * F.col("total")))

@@ -107,7 +107,8 @@ def age_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     r = read_table(spark, folder, REPORTS)
     a, c = parse_decimal("AGE_YRS"), parse_decimal("CAGE_YR")
     out_of_range = _outside(a) | _outside(c)
-    mismatch = a.isNotNull() & c.isNotNull() & (F.abs(a - c) > 1)
+    exact = [x.cast("decimal(38,18)") for x in (a, c)]        # 2.2 and 1.2 differ by 1, not more
+    mismatch = a.isNotNull() & c.isNotNull() & (F.abs(exact[0] - exact[1]) > 1)
     return (r.where(out_of_range | mismatch)
             .select("VAERS_ID", "AGE_YRS", "CAGE_YR",
                     F.when(out_of_range, F.lit("out_of_range")).otherwise(F.lit("mismatch"))
@@ -222,7 +223,7 @@ WITH p AS (SELECT VAERS_ID, AGE_YRS, CAGE_YR, {_DEC('AGE_YRS')} AS a, {_DEC('CAG
            FROM case_reports)
 SELECT VAERS_ID, AGE_YRS, CAGE_YR,
        CASE WHEN (a < 0 OR a > 120 OR c < 0 OR c > 120) THEN 'out_of_range' ELSE 'mismatch' END AS issue
-FROM p WHERE coalesce(a < 0 OR a > 120 OR c < 0 OR c > 120, false) OR coalesce(abs(a - c) > 1, false)"""
+FROM p WHERE coalesce(a < 0 OR a > 120 OR c < 0 OR c > 120, false) OR coalesce(abs(CAST(a AS DECIMAL(28,9)) - CAST(c AS DECIMAL(28,9))) > 1, false)"""
 
 DATE_ORDER_AUDIT_SQL = f"""
 WITH d AS (SELECT {q.mdy_date('VAX_DATE')} AS vax, {q.mdy_date('ONSET_DATE')} AS onset,

@@ -46,11 +46,26 @@ def disproportionality_scores(spark: SparkSession, folder: str) -> DataFrame:
                      (F.col("n_cohort") - F.col("a")).alias("b"),
                      (F.col("n_term") - F.col("a")).alias("c"),
                      (n_all - F.col("n_cohort") - F.col("n_term") + F.col("a")).alias("d")))
-    a_, b_, c_, d_ = (F.col(x).cast("double") for x in "abcd")
-    prr = F.try_divide(F.try_divide(a_, a_ + b_), F.try_divide(c_, c_ + d_))
-    ror = F.try_divide(a_ * d_, b_ * c_)
-    return cells.select("cohort", "symptom", "a", "b", "c", "d", prr.alias("prr"),
-                        ror.alias("ror"))
+    return _ratios(cells).select("cohort", "symptom", "a", "b", "c", "d", "prr", "ror")
+
+
+def signal_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every signal score with its continuity-corrected chi-square, and whether it deserves review:
+    at least 3 reports, a proportional reporting ratio of at least 2 and a chi-square of at least 4.
+    A term that no other report names passes the ratio test."""
+    return screened(disproportionality_scores(spark, folder))
+
+
+def screened(scores: DataFrame) -> DataFrame:
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
+    n = a + b + c + d
+    gap = F.greatest(F.lit(0.0), F.abs(a * d - b * c) - n / 2)
+    chi = F.try_divide(n * gap * gap, (a + b) * (c + d) * (a + c) * (b + d))
+    # The ratio test without dividing, so that exactly 2 passes.
+    whole = lambda x: F.col(x).cast("decimal(19,0)")
+    double = whole("a") * (whole("c") + whole("d")) >= 2 * whole("c") * (whole("a") + whole("b"))
+    return (scores.select("cohort", "symptom", "a", "b", "c", "d", "prr", chi.alias("chi_square"))
+            .withColumn("signal", (F.col("a") >= 3) & double & F.coalesce(F.col("chi_square") >= 4, F.lit(False))))
 
 
 def _ratios(cells: DataFrame) -> DataFrame:
@@ -250,3 +265,11 @@ SELECT quarter, cohort, symptom, CAST(a AS BIGINT) AS a, CAST(b AS BIGINT) AS b,
        CASE WHEN c = 0 OR c + d = 0 THEN NULL ELSE (a / (a + b)) / (c / (c + d)) END AS prr,
        CASE WHEN b * c = 0 THEN NULL ELSE (a * d) / (b * c) END AS ror
 FROM cells"""
+
+SIGNAL_THRESHOLDS_SQL = f"""
+WITH s AS (SELECT *, CAST(a + b + c + d AS DOUBLE) AS n FROM ({DISPROPORTIONALITY_SCORES_SQL})),
+x AS (SELECT *, n * pow(greatest(0, abs(CAST(a AS DOUBLE) * d - CAST(b AS DOUBLE) * c) - n / 2), 2)
+             / nullif(CAST(a + b AS DOUBLE) * (c + d) * (a + c) * (b + d), 0) AS chi_square FROM s)
+SELECT cohort, symptom, a, b, c, d, prr, chi_square,
+       a >= 3 AND a * (c + d) >= 2 * c * (a + b) AND coalesce(chi_square >= 4, false) AS signal
+FROM x"""
