@@ -20,7 +20,7 @@ from cohortlens.llm.words import LOWER, chunks, prefix_hash, range_hash, word_sp
 
 TRAIN_ROWS = 12_000                               # labelled documents that the model is fitted on, about
 TABLE_BITS = 20
-PREFIXES = (5, 6, 7)
+PREFIXES = (3, 4, 5)
 EPOCHS, BATCH, RATE, CAUTION, START = 8, 64, 0.3, 0.1, -8.0
 ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 PUNCTUATION = np.array([chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" for b in range(256)])
