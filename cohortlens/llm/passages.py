@@ -5,22 +5,30 @@ share that value. They form a compact window: the token and how far it stays the
 side. The windows are the nodes of the Cartesian tree over the hashes, and only about ``2 n / t`` of
 them are wide enough to hold a passage of ``t`` tokens, so a text is indexed in full with few keys.
 
-Windows with equal keys meet by hash. Each is compared with the earliest document that has its key,
-so a passage with a million copies gives a million pairs. Pairs of documents are joined over all hash
-functions; where enough of these agree, the passage around the windows is measured token by token. A
-passage at the similarity limit of 0.8 has two agreeing functions of four with a probability of 0.97,
-an exact copy always has all four.
+A window's key is its smallest hash together with the smallest one among the tokens next to it, on
+either side, so that a common phrase alone seldom makes documents meet. An exact copy always shares a
+key of each of the four hash functions; a passage at the similarity limit of 0.8 shares at least one
+with a probability of about 0.98, if both parts of a key agree with a probability of 0.8 each.
+
+Documents with equal keys meet by hash, and the passage around the windows is measured token by token.
+Each is compared with the earliest document of its key first. Windows that no passage found so far
+covers go on to the next 8 documents, the next 64 and so on, until they have met every earlier one. A
+passage with a million copies gives about a million pairs, and none is missed because earlier
+documents hold other versions of it.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import keep
 from cohortlens.llm.words import LOWER, chunks, mix, prefix_hash, range_hash, word_spans
 
-SHINGLE, HASHES, AGREEING = 5, 4, 2               # documents are compared if so many hash functions agree
+SHINGLE, HASHES = 5, 4
+GROWTH = 8                                        # each round compares with so many times more documents of a key
 SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
 
@@ -56,22 +64,41 @@ def compact_windows(hashes: np.ndarray, least: int) -> list[int]:
     return found
 
 
+def window_keys(hashes: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the compact windows of texts that begin at ``first``, with the text and the token of each.
+    A window of ``least`` tokens has half of them on one side of its smallest at least; each side with
+    as many gives a key."""
+    long = np.flatnonzero(np.diff(first) >= least)
+    found = [compact_windows(hashes[first[i]:first[i + 1]], least) for i in long]
+    text = np.repeat(long, [len(f) for f in found])
+    at = np.array([a for f in found for a in f], np.int64) + first[text]
+    side, out = least // 2, []
+    for step in (-1, 1):
+        fits = np.flatnonzero((at + step * side >= first[text]) & (at + step * side < first[text + 1]))
+        near = np.full(len(fits), np.iinfo(np.uint64).max)
+        for k in range(1, side + 1):
+            np.minimum(near, hashes[at[fits] + step * k], out=near)
+        wide = near >= hashes[at[fits]]
+        fits, near = fits[wide], near[wide]
+        keys = mix(hashes[at[fits]] * np.uint64(3) + mix(near + np.uint64(step + 1)))
+        out.append((keys, text[fits], at[fits] - first[text[fits]]))
+    return tuple(np.concatenate(c) for c in zip(*out))
+
+
 def _windows(docs: DataFrame, least: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             for a, b, data, offsets in chunks(batch.column(1)):
                 tokens, first, *_ = shingled(data, offsets)
-                out = [np.zeros((4, 0), np.int64)]
-                for which, seed in enumerate(SEEDS):
-                    hashes = mix(tokens ^ seed)
-                    for i in np.flatnonzero(np.diff(first) >= least):
-                        at = np.array(compact_windows(hashes[first[i]:first[i + 1]], least), np.int64)
-                        out.append(np.stack([hashes[first[i] + at].view(np.int64), np.full(len(at), i), at, np.full(len(at), 1 << which)]))
-                key, text, at, which = np.concatenate(out, axis=1)
+                out = [np.zeros((3, 0), np.int64)]
+                for seed in SEEDS:
+                    keys, text, at = window_keys(mix(tokens ^ seed), first, least)
+                    out.append(np.stack([keys.view(np.int64), text, at]))
+                key, text, at = np.concatenate(out, axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), batch.column(0).slice(a, b - a).take(pa.array(text)), pa.array(at, pa.int32()),
-                     pa.array(which, pa.int32())], ["key", "doc_id", "at", "which"])
-    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, at int, which int")
+                    [pa.array(key), batch.column(0).slice(a, b - a).take(pa.array(text)), pa.array(at, pa.int32())],
+                    ["key", "doc_id", "at"])
+    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, at int")
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
@@ -116,8 +143,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
     nearly the same: ``doc_id, source_doc_id, first_word, n_words``.
 
     Similarity is that of the sets of five-word shingles, with A-Z lower-cased. A document is
-    compared with the earliest ones that share a window with it; passages found against several may
-    overlap. NULL, empty and short texts have no passages; rows with a repeated ``doc_id`` are one
+    compared with earlier ones that share a window with it, the earliest first, until a passage covers
+    the window; passages found against several may overlap. NULL, empty and short texts have no passages; rows with a repeated ``doc_id`` are one
     document; an empty table gives no rows. Other columns are ignored."""
     least = least_words - SHINGLE + 1
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
@@ -125,10 +152,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
     windows = keep(_windows(docs, max(1, least * percent // 100)), "windows")
     sources = keep(windows.groupBy("key").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
                    .where("source < last").select("key", "source"), "window-sources")
-    pairs = keep(windows.join(sources, "key").where("doc_id > source").groupBy("doc_id", "source")
-                 .agg(F.collect_set("at").alias("anchors"), F.bit_count(F.bit_or("which")).alias("agree"))
-                 .where(F.col("agree") >= AGREEING).drop("agree"), "window-pairs")
-    wanted = pairs.select(F.explode(F.array("doc_id", "source")).alias("doc_id")).distinct()
+    meeting = keep(windows.join(sources, "key").where("doc_id > source"), "meeting-windows")
+    wanted = meeting.select("doc_id").union(sources.select("source")).distinct()
     tokens = keep(_tokens(docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])), "tokens")
 
     def verify(batches):
@@ -143,9 +168,28 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
                 rows += [(doc_id, source, a, b - a + SHINGLE - 1) for a, b in found]
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "source_doc_id", "first_word", "n_words"])
-    return (pairs.join(tokens, "doc_id")
-            .join(tokens.select(F.col("doc_id").alias("source"), F.col("tokens").alias("source_tokens")), "source")
-            .mapInArrow(verify, "doc_id long, source_doc_id long, first_word long, n_words long"))
+
+    # Documents of each key that have not been sources yet, and windows that no passage covers yet.
+    later, waiting, found, block = meeting.select("key", "doc_id").distinct(), meeting.drop("source"), [], 1
+    while True:
+        pairs = meeting.groupBy("doc_id", "source").agg(F.collect_set("at").alias("anchors"))
+        found.append(keep(pairs.join(tokens, "doc_id")
+                          .join(tokens.select(F.col("doc_id").alias("source"), F.col("tokens").alias("source_tokens")), "source")
+                          .mapInArrow(verify, "doc_id long, source_doc_id long, first_word long, n_words long"), "found-passages"))
+        spans = found[-1].select(F.col("doc_id").alias("_id"), "first_word", (F.col("first_word") + F.col("n_words") - SHINGLE).alias("_last"))
+        waiting = keep(waiting.join(spans.hint("merge"), (F.col("doc_id") == F.col("_id")) & F.col("at").between(F.col("first_word"), F.col("_last")),
+                                    "left_anti"), "waiting-windows")
+        last = waiting.groupBy("key").agg(F.max("doc_id").alias("last"))
+        later = keep(later.join(last, "key").where("doc_id < last").drop("last"), "later-sources")
+        if later.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        block *= GROWTH
+        rank = F.row_number().over(Window.partitionBy("key").orderBy("doc_id"))
+        sources = keep(later.withColumn("rank", rank).where(F.col("rank") <= block).select("key", F.col("doc_id").alias("source")), "window-sources")
+        meeting = keep(waiting.join(sources, "key").where("doc_id > source"), "meeting-windows")
+        used = sources.groupBy("key").agg(F.max("source").alias("used"))
+        later = later.join(used, "key").where("doc_id > used").drop("used")
+        waiting = waiting.join(used, "key").where("doc_id > used").drop("used")
 
 
 def without_repeats(docs: DataFrame, least_words: int = 50, percent: int = 80) -> DataFrame:

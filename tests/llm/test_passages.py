@@ -60,3 +60,21 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree():
 
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_copies_behind_other_versions(spark):
+    """Made-up form letters: earlier documents hold versions of a passage that are too different."""
+    rng = random.Random(5)
+    words = lambda n: [f"u{rng.randrange(10 ** 9)}" for _ in range(n)]
+    rows, copies = [], []
+    for group in range(20):
+        letter = words(100)
+        for version in range(14):
+            other = [w if (k + version) % 14 else f"name{group}x{version}x{k}" for k, w in enumerate(letter)]
+            rows.append((len(rows), " ".join(words(30) + other + words(30))))
+        for _ in range(2):
+            rows.append((len(rows), " ".join(words(30) + letter + words(30))))
+        copies.append(rows[-1][0])
+    got = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(got) == set(copies)
+    assert all((got[i].source_doc_id, got[i].first_word, got[i].n_words) == (i - 1, 30, 100) for i in copies)
