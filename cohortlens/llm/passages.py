@@ -111,6 +111,51 @@ def _tokens(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens array<int>")
 
 
+def _places(tokens: np.ndarray, source: np.ndarray, order: np.ndarray, left: int, right: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens of ``[left, right)`` ``source`` has too, and where: of several places the one
+    nearest to where the token before leads."""
+    low = np.searchsorted(source, tokens[left:right], "left", sorter=order).tolist()
+    high = np.searchsorted(source, tokens[left:right], "right", sorter=order).tolist()
+    own, there, shift = [], [], 0
+    for i, a, b in zip(range(left, right), low, high):
+        if a < b:
+            if b - a > 1:
+                a += int(np.searchsorted(order[a:b], i + shift))
+                a -= a == b or a > low[i - left] and i + shift - order[a - 1] < order[a] - i - shift
+            own.append(i)
+            there.append(int(order[a]))
+            shift = there[-1] - i
+    return np.array(own), np.array(there)
+
+
+def _pieces(tokens: np.ndarray, source: np.ndarray, order: np.ndarray, left: int, right: int, least: int,
+            percent: int) -> list[tuple[int, int]]:
+    """The passages within ``[left, right)``, which as a whole is too different from ``source``: it is
+    split at the widest gap between matched tokens, on either side, until a piece is similar enough
+    or too short."""
+    own, there = _places(tokens, source, order, left, right)
+    found, todo = [], [(0, len(own))]
+    while todo:
+        a, b = todo.pop()
+        start, end, place = int(own[a]), int(own[b - 1]) + 1, int(there[a])
+        while start > left and place > 0 and tokens[start - 1] == source[place - 1]:
+            start, place = start - 1, place - 1   # tokens before the piece that were matched elsewhere
+        if end - start < least:
+            continue
+        if _similar(tokens[start:end], source[min(place, there[a:b].min()):there[a:b].max() + 1], percent):
+            found.append((start, end))
+        elif b - a > 1:
+            cut = a + 1 + int(np.maximum(np.diff(own[a:b]), np.abs(np.diff(there[a:b]))).argmax())
+            todo += [(cut, b), (a, cut)]
+    return found
+
+
+def _similar(tokens: np.ndarray, others: np.ndarray, percent: int) -> bool:
+    own, other = np.unique(tokens), np.unique(others)
+    common = len(np.intersect1d(own, other, True))
+    return 100 * common >= percent * (len(own) + len(other) - common)
+
+
 def measure(tokens: np.ndarray, source: np.ndarray, order: np.ndarray, anchors: list[int], least: int,
             percent: int) -> list[tuple[int, int]]:
     """The passages ``[start, end)`` of ``tokens`` around ``anchors`` that ``source`` has too: at least
@@ -120,21 +165,22 @@ def measure(tokens: np.ndarray, source: np.ndarray, order: np.ndarray, anchors:
     there = order[at]
     hit = source[there] == tokens
     gain = np.where(hit, 100 - percent, -percent).astype(np.int64)
-    found, end = [], 0
+    found, split = [], set()
     for anchor in sorted(anchors):
-        if anchor < end or not hit[anchor]:
+        if not hit[anchor] or any(a <= anchor < b for a, b in found):
             continue
         right = anchor + int(np.cumsum(gain[anchor:]).argmax()) + 1
         left = anchor - int(np.cumsum(gain[anchor::-1]).argmax())
-        own = np.unique(tokens[left:right])
+        if right - left < least or (left, right) in split:
+            continue
         places = np.sort(there[left:right][hit[left:right]])
         middle = places[len(places) // 2]
         near = places[np.abs(places - middle) <= right - left]
-        other = np.unique(source[near[0]:near[-1] + 1])
-        common = len(np.intersect1d(own, other, True))
-        if right - left >= least and 100 * common >= percent * (len(own) + len(other) - common):
+        if _similar(tokens[left:right], source[near[0]:near[-1] + 1], percent):
             found.append((left, right))
-            end = right
+        else:
+            split.add((left, right))
+            found += [p for p in _pieces(tokens, source, order, left, right, least, percent) if p not in found]
     return found
 
 

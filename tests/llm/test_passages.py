@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from cohortlens.llm.passages import compact_windows, repeated_passages, without_repeats
+from cohortlens.llm.passages import compact_windows, measure, repeated_passages, without_repeats
 
 
 def made_up_documents():
@@ -78,3 +78,14 @@ def test_copies_behind_other_versions(spark):
     got = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert set(got) == set(copies)
     assert all((got[i].source_doc_id, got[i].first_word, got[i].n_words) == (i - 1, 30, 100) for i in copies)
+
+
+def test_passages_that_stand_apart_in_the_source():
+    tokens = np.random.default_rng(3).permutation(5000).astype(np.int32)
+    for n, gap in ((60, 40), (500, 300)):
+        source = tokens[:2 * n + gap].copy()
+        source[n + 5] = source[n + gap]           # the second passage begins like something before it
+        own = np.concatenate([source[:n], source[n + gap:]])
+        for anchors in ([10], [n + 10], [10, n + 10]):
+            got = sorted(measure(own, source, np.argsort(source, kind="stable"), anchors, 46, 80))
+            assert got == [(0, n + 1), (n, 2 * n)]   # the token that both have belongs to both
