@@ -10,6 +10,7 @@ from cohortlens.llm.main_text import main_text
 from cohortlens.llm.neardup import near_duplicates
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.passages import repeated_passages
+from cohortlens.llm.phrase_index import build_index, find_phrases
 from cohortlens.llm.storage import read_corpus
 from cohortlens.llm.suffix_dedup import remove_repeats
 from cohortlens.llm.toxicity import toxicity_scores
@@ -65,3 +66,11 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document lie in 100-byte strings seen before, and a digest of the rest."""
     return (remove_repeats(read_corpus(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten consecutive words of a benchmark item, and which
+    items these are."""
+    found = find_phrases(build_index(read_corpus(spark, folder, "documents")), read_corpus(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -85,23 +85,24 @@ def range_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * powers(len(sums))[1][start] + (end - start).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word in ``data``, and for each text the number of words before it.
-    Words are maximal runs of bytes other than ASCII white space and never cross texts."""
+    Words are maximal runs of bytes other than ``breaks`` (a flag for each of the 256 bytes; ASCII
+    white space by default) and never cross texts."""
     edge = np.ones(len(data) + 1, bool)
-    edge[1:] = SPACE[data]
+    edge[1:] = breaks[data]
     edge[offsets] = True                          # position i: nothing of a word ends at i - 1
-    inside = ~SPACE[data]
+    inside = ~breaks[data]
     starts = np.flatnonzero(inside & edge[:-1])
     closed = np.ones(len(data), bool)
-    closed[:-1] = SPACE[data[1:]]
+    closed[:-1] = breaks[data[1:]]
     closed[offsets[1:][offsets[1:] > 0] - 1] = True
     ends = np.flatnonzero(inside & closed) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text after lower-casing A-Z, and where each text's begin."""
     lowered = LOWER[data]
-    starts, ends, first = word_spans(lowered, offsets)
+    starts, ends, first = word_spans(lowered, offsets, breaks)
     return range_hash(prefix_hash(lowered), starts, ends), first
