@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.bpe import encoding_digests
 from cohortlens.llm.exact_search import integer_top_k
+from cohortlens.llm.fill_middle import fill_in_middle, with_digests
 from cohortlens.llm.lm_score import language_scores
 from cohortlens.llm.main_text import main_text
 from cohortlens.llm.neardup import near_duplicates
@@ -74,3 +75,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     found = find_phrases(build_index(read_corpus(spark, folder, "documents")), read_corpus(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def documents_with_middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document is cut to move its middle to the end, with digests of the output and of
+    the text restored from it."""
+    return with_digests(fill_in_middle(read_corpus(spark, folder, "documents")))
