@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.bpe import encoding_digests
+from cohortlens.llm.divergence import source_divergence
 from cohortlens.llm.exact_search import integer_top_k
 from cohortlens.llm.fill_middle import fill_in_middle, with_digests
 from cohortlens.llm.lm_score import language_scores
@@ -81,3 +82,8 @@ def documents_with_middle_last(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document is cut to move its middle to the end, with digests of the output and of
     the text restored from it."""
     return with_digests(fill_in_middle(read_corpus(spark, folder, "documents")))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set them apart."""
+    return source_divergence(read_corpus(spark, folder, "documents"))
