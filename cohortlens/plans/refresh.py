@@ -8,8 +8,9 @@ after a stop finishes the work.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators.upsert import merge_latest, read_latest_table
-from cohortlens.plans.storage import output_root
+from cohortlens.operators.upsert import merge_rows, read_latest_table, unmerged
+from cohortlens.operators.versions import latest_versions
+from cohortlens.plans.storage import growing_root
 from cohortlens.sources.schemas import REPORTS_SCHEMA
 from cohortlens.sources.tables import REPORTS, table_path
 
@@ -19,14 +20,16 @@ LATEST_REPORTS = "latest_reports"
 def refresh_latest(spark: SparkSession, batch_paths, root: str, name: str = LATEST_REPORTS) -> DataFrame:
     """Merge the not-yet-merged Parquet batches in ``batch_paths`` into the latest-version
     table ``name`` under ``root`` and return the table."""
-    batches = [(p, spark.read.schema(REPORTS_SCHEMA).parquet(p)) for p in batch_paths]
-    merge_latest(spark, batches, root, name, REPORTS_SCHEMA)
+    if new := unmerged(spark, root, name, batch_paths):
+        merge_rows(spark.read.schema(REPORTS_SCHEMA).parquet(*new), new, root, name, REPORTS_SCHEMA, latest_versions)
     return read_latest_table(spark, root, name, REPORTS_SCHEMA)
 
 
 def refresh_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest version of each report in the folder's report table, merged as one batch."""
-    return refresh_latest(spark, [table_path(folder, REPORTS)], output_root(spark, folder))
+    """The latest version of each report in the folder's report table. Each of the table's files is
+    a batch, so a later run merges only files that have arrived since."""
+    files = spark.read.schema(REPORTS_SCHEMA).parquet(table_path(folder, REPORTS)).inputFiles()
+    return refresh_latest(spark, sorted(files), growing_root(spark, folder))
 
 
 _ORDER_TEXT = ", ".join(

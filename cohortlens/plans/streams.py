@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.plans import sql_snippets as q
 from cohortlens.plans.refresh import REFRESH_LATEST_REPORTS_SQL
-from cohortlens.plans.storage import output_root
+from cohortlens.plans.storage import growing_root
 from cohortlens.sources.tables import REPORTS, SYMPTOMS, table_path
 from cohortlens.streaming import jobs
 
 
 def streaming_symptom_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.run_symptom_counts(spark, table_path(folder, SYMPTOMS), output_root(spark, folder))
+    return jobs.run_symptom_counts(spark, table_path(folder, SYMPTOMS), growing_root(spark, folder))
 
 
 def streaming_weekly_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.run_weekly_reports(spark, table_path(folder, REPORTS), output_root(spark, folder))
+    return jobs.run_weekly_reports(spark, table_path(folder, REPORTS), growing_root(spark, folder))
 
 
 def streaming_death_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.run_death_alerts(spark, table_path(folder, REPORTS), output_root(spark, folder))
+    return jobs.run_death_alerts(spark, table_path(folder, REPORTS), growing_root(spark, folder))
 
 
 def streaming_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.run_report_upsert(spark, table_path(folder, REPORTS), output_root(spark, folder))
+    return jobs.run_report_upsert(spark, table_path(folder, REPORTS), growing_root(spark, folder))
 
 
 # --- plain-SQL statements of the final results ---------------------------------------------

@@ -19,10 +19,10 @@ from cohortlens.functions.dates import parse_mdy_date
 from cohortlens.functions.flags import flag_set
 from cohortlens.functions.missing import is_missing
 from cohortlens.operators.mentions import SLOTS_5
-from cohortlens.operators.upsert import merge_latest, read_latest_table
+from cohortlens.operators.upsert import (merge_latest, merge_rows, read_latest_table, touched_rows,
+                                         unmerged)
 from cohortlens.plans.trends import week_start
-from cohortlens.sources.published import (append_batch, is_published, publish, read_appended,
-                                          read_published)
+from cohortlens.sources.published import append_batch, publish, read_appended, read_published
 from cohortlens.sources.schemas import REPORTS_SCHEMA, SYMPTOMS_SCHEMA
 from cohortlens.streaming.runner import run_to_end, stream_parquet
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -110,21 +110,22 @@ def death_alert_stream(reports: DataFrame) -> DataFrame:
             .groupBy("VAERS_ID").agg(F.min("received").alias("first_received")))
 
 
+def _earliest(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("VAERS_ID").agg(F.min("first_received").alias("first_received"))
+
+
 def _merge_alerts(root: str, name: str):
     """Per micro-batch: append the ids never alerted before to the alert log (once per
     epoch, so a replay appends nothing), then fold the batch's earliest dates into the
-    one-row-per-report alert table."""
+    one-row-per-report alert table, of which only the id ranges in the batch are rewritten."""
     def write(updates: DataFrame, epoch: int):
-        spark = updates.sparkSession
-        merged = updates
-        fresh = updates
-        if is_published(spark, root, name):
-            known = read_published(spark, root, name, ALERTS_SCHEMA, fmt="parquet")
-            fresh = updates.join(known.select("VAERS_ID"), "VAERS_ID", "left_anti")
-            merged = merged.unionByName(known)
-        append_batch(fresh, root, f"{name}_log", f"epoch-{epoch}")
-        merged = merged.groupBy("VAERS_ID").agg(F.min("first_received").alias("first_received"))
-        publish(merged, root, name, fmt="parquet", batches=[f"epoch-{epoch}"])
+        if not unmerged(updates.sparkSession, root, name, [str(epoch)], sequential=True):
+            return
+        updates = updates.persist()
+        known = touched_rows(updates, root, name, ALERTS_SCHEMA)
+        append_batch(updates.join(known.select("VAERS_ID"), "VAERS_ID", "left_anti"), root, f"{name}_log", f"epoch-{epoch}")
+        merge_rows(updates, [str(epoch)], root, name, ALERTS_SCHEMA, _earliest, sequential=True)
+        updates.unpersist()
     return write
 
 
@@ -140,7 +141,7 @@ def run_death_alerts(spark: SparkSession, source: str, root: str,
     writer = (death_alert_stream(stream).writeStream.outputMode("update")
               .foreachBatch(_merge_alerts(root, name)))
     run_to_end(writer, _checkpoint(root, name))
-    return read_published(spark, root, name, ALERTS_SCHEMA, fmt="parquet")
+    return read_latest_table(spark, root, name, ALERTS_SCHEMA)
 
 
 # --- latest-version upsert ---------------------------------------------------------------
