@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.plans import sql_snippets as q
 from cohortlens.plans.refresh import REFRESH_LATEST_REPORTS_SQL
 from cohortlens.plans.storage import growing_root
-from cohortlens.sources.tables import REPORTS, SYMPTOMS, table_path
+from cohortlens.plans.symptom_tables import TOP_SYMPTOMS_SQL
+from cohortlens.sources.tables import REPORTS, SYMPTOMS, VACCINES, table_path
 from cohortlens.streaming import jobs
+from cohortlens.streaming.dashboard import run_dashboard_refresh
 
 
 def streaming_symptom_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +27,12 @@ def streaming_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_report_upsert(spark, table_path(folder, REPORTS), growing_root(spark, folder))
 
 
+def streaming_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's top symptoms, brought up to date with whatever rows have arrived."""
+    return run_dashboard_refresh(spark, table_path(folder, VACCINES), table_path(folder, SYMPTOMS),
+                                 table_path(folder, REPORTS), growing_root(spark, folder))
+
+
 # --- plain-SQL statements of the final results ---------------------------------------------
 
 STREAMING_SYMPTOM_COUNTS_SQL = f"""
@@ -48,3 +56,5 @@ SELECT VAERS_ID, min({q.mdy_date('RECVDATE')}) AS first_received
 FROM case_reports WHERE DIED = 'Y' GROUP BY VAERS_ID"""
 
 STREAMING_REPORT_UPSERT_SQL = REFRESH_LATEST_REPORTS_SQL
+
+STREAMING_DASHBOARD_REFRESH_SQL = TOP_SYMPTOMS_SQL

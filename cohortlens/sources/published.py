@@ -1,4 +1,4 @@
-"""Published results: all-or-nothing replacement without deleting anything.
+"""Published results: all-or-nothing replacement.
 
 A result named ``name`` under ``root`` is a set of immutable versions::
 
@@ -8,12 +8,13 @@ A result named ``name`` under ``root`` is a set of immutable versions::
 A run writes its files into a new version folder and, only after Spark has committed them,
 appends its commit record. Readers take the newest committed version, so a run that stops
 midway leaves the previous result in place (or no result), never a partial one, and a
-rerun simply becomes the newest version. Nothing is deleted; older versions stay until an
-operator expires them.
+rerun simply becomes the newest version. Older versions stay until they are expired
+(:mod:`cohortlens.sources.expiry`).
 """
 
 import time
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ class NotPublishedError(FileNotFoundError):
     pass
 
 
+# The versions that this process has committed, for each result; only these may be removed again.
+_written = defaultdict(list)
+
+
+def written_here(root: str, name: str) -> list[str]:
+    return _written[root.rstrip("/"), name]
+
+
 def _new_version() -> str:
     # Sortable by time first, unique by the random suffix.
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
@@ -75,6 +84,7 @@ def commit(spark: SparkSession, root: str, name: str, version: str, fmt: str, ro
                  [(k, v) for k, v in sorted(parts.items())] if parts is not None else None)],
         COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{name}/_commits")
+    written_here(root, name).append(version)
 
 
 def latest_commit(spark: SparkSession, root: str, name: str):
