@@ -29,6 +29,7 @@ COMMIT_SCHEMA = StructType([
     StructField("batches", ArrayType(StringType())),
     StructField("parts", ArrayType(StructType([StructField("part", LongType()),
                                                StructField("path", StringType())]))),
+    StructField("buckets", LongType()), StructField("key", StringType()), StructField("columns", StringType()),
 ])
 
 
@@ -74,14 +75,15 @@ def new_version() -> str:
 
 
 def commit(spark: SparkSession, root: str, name: str, version: str, fmt: str, rows: int = None,
-           batches=None, parts=None) -> None:
+           batches=None, parts=None, buckets: int = None, key: str = None, columns: str = None) -> None:
     """Append the commit record that makes ``version`` the newest committed one. ``parts``
     optionally maps part numbers to the folders holding them (for results assembled from
-    folders of several versions)."""
+    folders of several versions); ``buckets``, ``key`` and ``columns`` describe a bucketed table."""
     record = literal_table(
         spark, [(version, fmt, rows, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()),
                  sorted(batches) if batches is not None else None,
-                 [(k, v) for k, v in sorted(parts.items())] if parts is not None else None)],
+                 [(k, v) for k, v in sorted(parts.items())] if parts is not None else None,
+                 buckets, key, columns)],
         COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{name}/_commits")
     written_here(root, name).append(version)
