@@ -3,14 +3,18 @@ term co-occurrence across reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cohortlens.functions.age import age_band, parse_age
 from cohortlens.functions.cohort import cohort_of
 from cohortlens.functions.dates import parse_mdy_date
 from cohortlens.operators.mentions import SLOTS_5, is_kept_mention
+from cohortlens.operators.shrinkage import fit_gamma, shrunken_ratios
 from cohortlens.plans import sql_snippets as q
 from cohortlens.plans.trends import normalized_lot
 from cohortlens.session import cut_lineage
-from cohortlens.sources.tables import SYMPTOMS, read_case_tables, read_table
+from cohortlens.sources.literal import literal_table
+from cohortlens.sources.tables import CaseTables, SYMPTOMS, read_case_tables, read_table
 
 
 def report_terms(symptoms: DataFrame, slots=SLOTS_5) -> DataFrame:
@@ -75,6 +79,40 @@ def _ratios(cells: DataFrame) -> DataFrame:
     return cells.withColumn("prr", prr).withColumn("ror", ror)
 
 
+GROUP_SCHEMA = StructType([StructField("cohort", StringType()), StructField("age_band", StringType()),
+                           StructField("size", LongType())])
+
+
+def shrunken_signal_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each term is over-reported per cohort and age band, with small counts drawn towards
+    what is usual over all of them (:mod:`cohortlens.operators.shrinkage`)."""
+    counts = cut_lineage(group_term_counts(read_case_tables(spark, folder)))
+    shape, rate = fit_gamma(counts.select(F.col("reports").alias("n"), F.col("expected").alias("e")))
+    return shrunken_ratios(counts, "reports", "expected", shape, rate)
+
+
+def group_term_counts(t: CaseTables) -> DataFrame:
+    """``cohort, age_band, symptom, reports, expected`` for each cohort and age band with COVID-19
+    reports and each term that such reports name, 0 reports included. A report counts in every pair of
+    cohort and band that its rows give; ``expected`` is what its share of all reports would give."""
+    ages = t.reports.select("VAERS_ID", age_band(parse_age("CAGE_YR")).alias("age_band")).distinct()
+    members = cut_lineage(
+        t.vaccines.where(F.col("VAX_TYPE") == "COVID19").select("VAERS_ID", cohort_of().alias("cohort")).distinct()
+        .join(t.symptoms.select("VAERS_ID"), "VAERS_ID", "left_semi").join(ages, "VAERS_ID"))
+    universe = members.select("VAERS_ID").distinct()
+    groups = members.where("cohort IS NOT NULL AND age_band IS NOT NULL")
+    terms = cut_lineage(report_terms(t.symptoms).join(universe, "VAERS_ID", "left_semi"))
+    # At most one row for each pair of cohort and band.
+    sizes = literal_table(t.reports.sparkSession, [tuple(r) for r in groups.groupBy("cohort", "age_band").count().collect()], GROUP_SCHEMA)
+    listed = sizes.agg(F.collect_list(F.struct("*"))).scalar()
+    with_term = terms.groupBy("symptom").agg(F.count(F.lit(1)).alias("n_term"))
+    named = groups.join(terms, "VAERS_ID").groupBy("cohort", "age_band", "symptom").agg(F.count(F.lit(1)).alias("reports"))
+    n_all = universe.agg(F.count(F.lit(1))).scalar()
+    return (with_term.select("symptom", "n_term", F.inline(listed)).join(named, ["cohort", "age_band", "symptom"], "left")
+            .select("cohort", "age_band", "symptom", F.coalesce("reports", F.lit(0)).alias("reports"),
+                    (F.col("size") * F.col("n_term") / n_all).alias("expected")))
+
+
 def lot_disproportionality(spark: SparkSession, folder: str, min_reports: int = 3) -> DataFrame:
     """``VAX_MANU, lot, symptom, a, b, c, d, prr, ror``: each COVID-19 lot against the other
     lots of the same manufacturer. Reports are those naming the lot (normalised as in
@@ -209,6 +247,21 @@ SELECT cohort, symptom, CAST(a AS BIGINT) AS a, CAST(b AS BIGINT) AS b, CAST(c A
        CASE WHEN b * c = 0 THEN NULL ELSE (a * d) / (b * c) END AS ror
 FROM full_cells"""
 
+# The counts that the shrunken scores start from.
+GROUP_TERM_COUNTS = f"""
+WITH {_TERMS},
+ages AS (SELECT DISTINCT VAERS_ID, {q.band(q.age())} AS age_band FROM case_reports),
+members AS (SELECT DISTINCT VAERS_ID, {q.cohort()} AS cohort, age_band FROM case_vaccines JOIN ages USING (VAERS_ID)
+            WHERE VAX_TYPE = 'COVID19' AND VAERS_ID IN (SELECT VAERS_ID FROM case_symptoms)),
+ut AS (SELECT * FROM terms WHERE VAERS_ID IN (SELECT VAERS_ID FROM members)),
+sizes AS (SELECT cohort, age_band, count(*) AS size FROM members WHERE cohort IS NOT NULL AND age_band IS NOT NULL GROUP BY ALL),
+with_term AS (SELECT symptom, count(*) AS n_term FROM ut GROUP BY ALL),
+named AS (SELECT cohort, age_band, symptom, count(*) AS reports FROM members JOIN ut USING (VAERS_ID) GROUP BY ALL)
+SELECT s.cohort, s.age_band, t.symptom, CAST(coalesce(n.reports, 0) AS BIGINT) AS reports,
+       size * n_term / (SELECT count(DISTINCT VAERS_ID) FROM members) AS expected
+FROM sizes s CROSS JOIN with_term t
+LEFT JOIN named n ON n.cohort = s.cohort AND n.age_band = s.age_band AND n.symptom = t.symptom"""
+
 SYMPTOM_COOCCURRENCE_PAIRS_SQL = f"""
 WITH {_TERMS}
 SELECT x.symptom AS term_a, y.symptom AS term_b, CAST(count(*) AS BIGINT) AS reports
