@@ -18,6 +18,9 @@ REPORTS = "case_reports"
 VACCINES = "case_vaccines"
 SYMPTOMS = "case_symptoms"
 RAW_TABLES = (REPORTS, VACCINES, SYMPTOMS)
+# Tables that come from elsewhere.
+DOSES = "doses_administered"
+FOLLOWUPS = "case_followups"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW = ("case_reports", "case_vaccines", "case_symptoms")
+RAW = ("case_reports", "case_vaccines", "case_symptoms", "case_followups", "doses_administered")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
