@@ -16,8 +16,9 @@ from cohortlens.sources.schemas import REPORT_COLUMNS
 
 
 def latest_versions(reports: DataFrame, key: str = "VAERS_ID", columns=REPORT_COLUMNS,
-                    date_col: str = "TODAYS_DATE") -> DataFrame:
-    """One row per ``key``: its latest version, values copied unchanged.
+                    date_col: str = "TODAYS_DATE", pick=F.max) -> DataFrame:
+    """One row per ``key``: its latest version, values copied unchanged. ``pick=F.min`` gives the
+    oldest one.
 
     The aggregated struct is the sort key itself -- the parsed date, then every column as
     text in table order -- so each row is carried once; non-text columns are cast back from
@@ -28,7 +29,7 @@ def latest_versions(reports: DataFrame, key: str = "VAERS_ID", columns=REPORT_CO
     order = F.struct(parse_mdy_date(date_col).alias("k_date"),
                      *[(F.col(c) if types[c] == "string" else F.col(c).cast("string")).alias(c)
                        for c in others])
-    latest = reports.groupBy(key).agg(F.max(order).alias("latest"))
+    latest = reports.groupBy(key).agg(pick(order).alias("latest"))
     return latest.select(*[
         F.col(key) if c == key else
         (F.col(f"latest.{c}") if types[c] == "string" else F.col(f"latest.{c}").cast(types[c])).alias(c)

@@ -10,6 +10,7 @@ from cohortlens.functions.missing import is_missing
 from cohortlens.plans import sql_snippets as q
 from cohortlens.plans.storage import output_root
 from cohortlens.sources import ingest as typed
+from cohortlens.sources.csv_io import csv_scan
 from cohortlens.sources.published import publish, read_published
 from cohortlens.sources.schemas import (REPORT_COLUMNS, REPORTS_SCHEMA, SYMPTOMS_SCHEMA,
                                         VACCINES_SCHEMA)
@@ -42,6 +43,18 @@ def ingest_case_symptoms(spark: SparkSession, folder: str) -> DataFrame:
                    "typed_case_symptoms")
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str, root: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Load ``case_reports.csv``, ``case_vaccines.csv`` and ``case_symptoms.csv`` (files or folders of
+    files) into the three typed tables under ``root``, and return the report table. A missing column
+    in any of the files stops the job before anything is written."""
+    loads = {"typed_case_reports": (REPORTS, typed.ingest_reports), "typed_case_vaccines": (VACCINES, typed.ingest_vaccines),
+             "typed_case_symptoms": (SYMPTOMS, typed.ingest_symptoms)}
+    tables = {name: fn(csv_scan(spark, f"{folder.rstrip('/')}/{raw}.csv", encoding=encoding)) for name, (raw, fn) in loads.items()}
+    for name, table in tables.items():
+        publish(table, root, name, fmt="parquet")
+    return read_published(spark, root, "typed_case_reports", TYPED_REPORTS_SCHEMA, fmt="parquet")
+
+
 # --- validation --------------------------------------------------------------------------
 
 DATE_COLUMNS = ("RECVDATE", "VAX_DATE", "ONSET_DATE", "DATEDIED", "TODAYS_DATE")

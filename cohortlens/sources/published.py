@@ -150,12 +150,14 @@ def append_batch(df: DataFrame, root: str, name: str, batch_id: str, fmt: str =
 
 
 def read_appended(spark: SparkSession, root: str, name: str, schema: StructType,
-                  fmt: str = "parquet") -> DataFrame:
-    """Every committed batch of an append-only result (the first commit of each batch id)."""
+                  fmt: str = "parquet", batch_id: str = None) -> DataFrame:
+    """Every committed batch of an append-only result (the first commit of each batch id), or only
+    the batch ``batch_id``."""
     path = f"{root.rstrip('/')}/{name}/_commits"
     try:
         commits = (spark.read.schema(COMMIT_SCHEMA).json(path)
                    .select("version", F.explode("batches").alias("b"))
+                   .where(F.lit(True) if batch_id is None else F.col("b") == batch_id)
                    .groupBy("b").agg(F.min("version").alias("version")).collect())
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
