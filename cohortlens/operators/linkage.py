@@ -31,12 +31,14 @@ class Detail:
 
 def with_frequencies(records: DataFrame, details) -> DataFrame:
     """``records`` with ``f_<detail>``, the share of the records with a value that have this one."""
-    known = records.agg(*(F.count(d.name).alias(d.name) for d in details)).first()
-    out = records
-    for d in details:
-        share = (F.count(F.lit(1)) / max(known[d.name], 1)).alias(f"f_{d.name}")
-        out = out.join(records.where(F.col(d.name).isNotNull()).groupBy(d.name).agg(share), d.name, "left")
-    return out
+    values = F.array(*(F.struct(F.lit(i).alias("detail"), F.when(F.col(d.name).isNotNull(), F.xxhash64(d.name)).alias("value")) for i, d in enumerate(details)))
+    # Written out once, so that the joins below read plain shuffles and can split a common value.
+    counts = cut_lineage(records.select(F.inline(values)).where("value IS NOT NULL").groupBy("detail", "value").agg(F.count(F.lit(1)).alias("n")))
+    totals = dict(counts.groupBy("detail").agg(F.sum("n")).collect())
+    for i, d in enumerate(details):
+        share = counts.where(F.col("detail") == i).select("value", (F.col("n") / totals.get(i, 1)).alias(f"f_{d.name}"))
+        records = records.join(share, F.xxhash64(d.name) == F.col("value"), "left").drop("value")
+    return records
 
 
 def candidate_pairs(records: DataFrame, key: str, details, blocks) -> DataFrame:
