@@ -104,23 +104,18 @@ class LoserTree:
 
 
 def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, places``: the anchors whose prefix occurs again, by document."""
-    def prefixes(batches):
-        for batch in batches:
-            for _, _, data, offsets in chunks(batch.column(1)):
-                keys, n = np.unique(anchors(data, offsets, length)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
-
-    def places(batches):
+    """``doc_id, anchors``: the anchors whose prefix occurs again, by document, each with its prefix
+    hash, its place and how far before and after it the strings begin that it stands for."""
+    def find(batches):
         for batch in batches:
             for a, b, data, offsets in chunks(batch.column(1)):
-                place, key, text, *_ = anchors(data, offsets, length)
-                yield pa.RecordBatch.from_arrays([pa.array(key), batch.column(0).slice(a, b - a).take(pa.array(text)),
-                                                  pa.array(place - offsets[text])], ["key", "doc_id", "place"])
-    again = keep(docs.mapInArrow(prefixes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                 .where("n > 1").select("key"), "repeated-prefixes")
-    return keep(docs.mapInArrow(places, "key long, doc_id long, place long").join(again, "key")
-                .groupBy("doc_id").agg(F.collect_list("place").alias("places")), "anchors")
+                place, key, text, low, high = anchors(data, offsets, length)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), batch.column(0).slice(a, b - a).take(pa.array(text)), pa.array(place - offsets[text]),
+                     pa.array((place - low).astype(np.int32)), pa.array((high - place).astype(np.int32))], ["key", "doc_id", "place", "before", "after"])
+    every = keep(docs.mapInArrow(find, "key long, doc_id long, place long, before int, after int"), "anchors")
+    again = keep(every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "repeated-prefixes")
+    return keep(every.join(again, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", "before", "after")).alias("anchors")), "repeated-anchors")
 
 
 def _sorted_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
@@ -129,12 +124,14 @@ def _sorted_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
         for number, batch in enumerate(batches):
             wanted = batch.column(2)
             for a, b, data, offsets in chunks(batch.column(1)):
-                place, key, text, low, high = anchors(data, offsets, length)
                 lists = wanted.slice(a, b - a)
-                owner = np.repeat(np.arange(b - a), lists.value_lengths().fill_null(0).to_numpy())
-                keys = np.unique(lists.flatten().to_numpy() + offsets[owner])
-                on = np.isin(place, keys)
-                place, key, text, low, high = place[on], key[on], text[on], low[on], high[on]
+                text = np.repeat(np.arange(b - a), lists.value_lengths().fill_null(0).to_numpy())
+                key, place, before, after = (lists.flatten().field(f).to_numpy() for f in ("key", "place", "before", "after"))
+                place = place + offsets[text]
+                # Rows that share an id are given each other's anchors: each once, within its text.
+                _, once = np.unique(place, return_index=True)
+                once = once[(place + after + length)[once] <= offsets[text + 1][once]]
+                place, key, text, low, high = place[once], key[once], text[once], (place - before)[once], (place + after)[once]
                 raw, part = data.tobytes(), np.mod(key, parts)
                 # The bytes from the anchor on, then those before it backwards; 0xff is in no text.
                 rows = sorted((p, raw[at:h + length] + b"\xff" + raw[lo:at][::-1], i)
@@ -152,7 +149,7 @@ def _sorted_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
                      pa.array(shared, pa.int32()), pa.array(tails, pa.binary()), doc.take(pa.array(text[order])),
                      pa.array(place[order] - offsets[text[order]]), pa.array((place - low)[order].astype(np.int32))],
                     ["part", "run", "position", "shared", "tail", "doc_id", "place", "before"])
-    return texts.select("doc_id", "text", "places").mapInArrow(
+    return texts.select("doc_id", "text", "anchors").mapInArrow(
         run, "part long, run long, position long, shared int, tail binary, doc_id long, place long, before int")
 
 
@@ -216,9 +213,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     that share one, repeats are found but may be charged to either. Other columns are ignored."""
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     found = _repeated_anchors(docs, length)
-    parts = max(1, -(-(found.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]) // PART_ROWS))
+    parts = max(1, -(-(found.agg(F.coalesce(F.sum(F.size("anchors")), F.lit(0))).first()[0]) // PART_ROWS))
     texts = keep(docs.join(found.hint("merge"), "doc_id", "left"), "texts-with-anchors")
-    repeats = (_sorted_runs(texts.where("places is not null"), length, parts).groupBy("part")
+    repeats = (_sorted_runs(texts.where("anchors is not null"), length, parts).groupBy("part")
                .applyInArrow(_repeats_in_part(length), "doc_id long, start long, end long"))
     ranges = keep(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "ranges")
 
