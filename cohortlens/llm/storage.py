@@ -1,12 +1,16 @@
 """Reading corpus tables and keeping intermediate ones."""
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.session import shared_dir
 
 
+_paths = WeakKeyDictionary()                      # where each kept table lies
+
+
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
@@ -20,4 +24,13 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus-work/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    _paths[kept] = path
+    return kept
+
+
+def discard(kept: DataFrame) -> None:
+    """Remove a table that :func:`keep` has written in this process, once everything made from it is
+    written too."""
+    path = kept.sparkSession._jvm.org.apache.hadoop.fs.Path(_paths.pop(kept))
+    path.getFileSystem(kept.sparkSession._jsc.hadoopConfiguration()).delete(path, True)

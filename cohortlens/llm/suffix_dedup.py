@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.storage import keep
+from cohortlens.llm.storage import discard, keep
 from cohortlens.llm.words import chunks, prefix_hash, range_hash
 
 PREFIX = 24
@@ -115,7 +115,11 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
                      pa.array((place - low).astype(np.int32)), pa.array((high - place).astype(np.int32))], ["key", "doc_id", "place", "before", "after"])
     every = keep(docs.mapInArrow(find, "key long, doc_id long, place long, before int, after int"), "anchors")
     again = keep(every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "repeated-prefixes")
-    return keep(every.join(again, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", "before", "after")).alias("anchors")), "repeated-anchors")
+    # Half of the hash is enough to deal the anchors to parts.
+    anchor = F.struct(F.shiftright("key", 32).cast("int").alias("key"), F.col("place").cast("int").alias("place"), "before", "after")
+    found = keep(every.join(again, "key").groupBy("doc_id").agg(F.collect_list(anchor).alias("anchors")), "repeated-anchors")
+    discard(every)
+    return found
 
 
 def _sorted_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
@@ -132,7 +136,7 @@ def _sorted_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
                 _, once = np.unique(place, return_index=True)
                 once = once[(place + after + length)[once] <= offsets[text + 1][once]]
                 place, key, text, low, high = place[once], key[once], text[once], (place - before)[once], (place + after)[once]
-                raw, part = data.tobytes(), np.mod(key, parts)
+                raw, part = data.tobytes(), np.mod(key.astype(np.int64), parts)
                 # The bytes from the anchor on, then those before it backwards; 0xff is in no text.
                 rows = sorted((p, raw[at:h + length] + b"\xff" + raw[lo:at][::-1], i)
                               for i, (p, at, lo, h) in enumerate(zip(part.tolist(), place.tolist(), low.tolist(), high.tolist())))
@@ -215,6 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     found = _repeated_anchors(docs, length)
     parts = max(1, -(-(found.agg(F.coalesce(F.sum(F.size("anchors")), F.lit(0))).first()[0]) // PART_ROWS))
     texts = keep(docs.join(found.hint("merge"), "doc_id", "left"), "texts-with-anchors")
+    discard(found)
     repeats = (_sorted_runs(texts.where("anchors is not null"), length, parts).groupBy("part")
                .applyInArrow(_repeats_in_part(length), "doc_id long, start long, end long"))
     ranges = keep(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "ranges")
