@@ -119,6 +119,7 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     anchor = F.struct(F.shiftright("key", 32).cast("int").alias("key"), F.col("place").cast("int").alias("place"), "before", "after")
     found = keep(every.join(again, "key").groupBy("doc_id").agg(F.collect_list(anchor).alias("anchors")), "repeated-anchors")
     discard(every)
+    discard(again)
     return found
 
 
@@ -223,6 +224,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     repeats = (_sorted_runs(texts.where("anchors is not null"), length, parts).groupBy("part")
                .applyInArrow(_repeats_in_part(length), "doc_id long, start long, end long"))
     ranges = keep(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "ranges")
+    discard(texts)
 
     def cut(batches):
         for batch in batches:
@@ -240,5 +242,5 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-    return (texts.select("doc_id", "text").join(ranges, "doc_id", "left")
+    return (docs.join(ranges, "doc_id", "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
