@@ -31,7 +31,8 @@ def _shared_out(symptoms: DataFrame, *others: DataFrame) -> list[DataFrame]:
            .where(F.col("n") > ROWS_PER_SHARE).select("VAERS_ID", parts.alias("shares")))
     hot = cut_lineage(hot)                        # a row for each such report
     shares = F.coalesce("shares", F.lit(1))
-    dealt = F.pmod(F.monotonically_increasing_id(), shares).cast("int")
+    # By content, so that a repeated task deals its rows as before.
+    dealt = F.pmod(F.xxhash64(*symptoms.columns), shares).cast("int")
     return [symptoms.join(hot, "VAERS_ID", "left").withColumn("share", dealt).drop("shares"),
             *(t.join(hot, "VAERS_ID", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
               for t in others)]
