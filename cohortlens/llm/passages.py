@@ -15,16 +15,20 @@ Each is compared with the earliest document of its key first. Windows that no pa
 covers go on to the next 8 documents, the next 64 and so on, until they have met every earlier one. A
 passage with a million copies gives about a million pairs, and none is missed because earlier
 documents hold other versions of it.
+
+From the second document on, windows of at least two hash functions must agree within the length of a
+passage. A copy has all four there, while a common phrase amid other text often has one only, and
+would otherwise have all of its documents compared with each other.
 """
 
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.storage import keep
+from cohortlens.llm.storage import discard, keep
 from cohortlens.llm.words import LOWER, chunks, mix, prefix_hash, range_hash, word_spans
 
 SHINGLE, HASHES = 5, 4
@@ -91,8 +95,9 @@ def _windows(docs: DataFrame, least: int) -> DataFrame:
             for a, b, data, offsets in chunks(batch.column(1)):
                 tokens, first, *_ = shingled(data, offsets)
                 out = [np.zeros((3, 0), np.int64)]
-                for seed in SEEDS:
+                for number, seed in enumerate(SEEDS):
                     keys, text, at = window_keys(mix(tokens ^ seed), first, least)
+                    keys = keys // np.uint64(HASHES) * np.uint64(HASHES) + np.uint64(number)
                     out.append(np.stack([keys.view(np.int64), text, at]))
                 key, text, at = np.concatenate(out, axis=1)
                 yield pa.RecordBatch.from_arrays(
@@ -101,6 +106,27 @@ def _windows(docs: DataFrame, least: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, at int")
 
 
+def _function(key: str) -> Column:
+    """The number of the hash function that a key is from."""
+    return F.pmod(F.col(key), F.lit(HASHES))
+
+
+def _in_company(windows: DataFrame, least: int) -> DataFrame:
+    """Windows with one of another hash function less than ``least`` tokens away in the same document."""
+    near = Window.partitionBy("doc_id").orderBy("at").rangeBetween(1 - least, least - 1)
+    return (windows.withColumn("lowest", F.min(_function("key")).over(near)).withColumn("highest", F.max(_function("key")).over(near))
+            .where("lowest < highest").drop("lowest", "highest"))
+
+
+def _agreeing(meeting: DataFrame, least: int) -> DataFrame:
+    """Pairs of documents that share windows of two hash functions less than ``least`` tokens apart."""
+    shared = F.sort_array(F.collect_set(F.struct("at", _function("key").alias("function"))))
+    close = F.zip_with(F.slice("shared", 1, F.size("shared") - 1), F.slice("shared", 2, F.size("shared") - 1),
+                       lambda a, b: (a["function"] != b["function"]) & (b["at"] - a["at"] < least))
+    return (meeting.groupBy("doc_id", "source").agg(shared.alias("shared")).where(F.exists(close, lambda both: both))
+            .select("doc_id", "source", F.array_distinct("shared.at").alias("anchors")))
+
+
 def _tokens(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
@@ -161,17 +187,19 @@ def measure(tokens: np.ndarray, source: np.ndarray, order: np.ndarray, anchors:
     """The passages ``[start, end)`` of ``tokens`` around ``anchors`` that ``source`` has too: at least
     ``least`` tokens with a Jaccard similarity of ``percent`` / 100 to where it has them. ``order``
     sorts ``source``."""
-    at = np.minimum(np.searchsorted(source, tokens, sorter=order), len(source) - 1)
-    there = order[at]
+    there = order[np.minimum(np.searchsorted(source[order], tokens), len(source) - 1)]
     hit = source[there] == tokens
-    gain = np.where(hit, 100 - percent, -percent).astype(np.int64)
+    # A passage ends where the sum of gains up to there is highest and begins where it is lowest.
+    total = np.concatenate([[0], np.cumsum(np.where(hit, 100 - percent, -percent))])
+    ends = np.flatnonzero(total == np.maximum.accumulate(total[::-1])[::-1])
+    starts = np.flatnonzero(total == np.minimum.accumulate(total))
+    anchors = np.sort(np.asarray(anchors))
+    anchors = anchors[hit[anchors]]
+    rights, lefts = ends[np.searchsorted(ends, anchors + 1)], starts[np.searchsorted(starts, anchors, "right") - 1]
+    long = rights - lefts >= least
     found, split = [], set()
-    for anchor in sorted(anchors):
-        if not hit[anchor] or any(a <= anchor < b for a, b in found):
-            continue
-        right = anchor + int(np.cumsum(gain[anchor:]).argmax()) + 1
-        left = anchor - int(np.cumsum(gain[anchor::-1]).argmax())
-        if right - left < least or (left, right) in split:
+    for anchor, left, right in zip(anchors[long].tolist(), lefts[long].tolist(), rights[long].tolist()):
+        if (left, right) in split or any(a <= anchor < b for a, b in found):
             continue
         places = np.sort(there[left:right][hit[left:right]])
         middle = places[len(places) // 2]
@@ -199,8 +227,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
     sources = keep(windows.groupBy("key").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
                    .where("source < last").select("key", "source"), "window-sources")
     meeting = keep(windows.join(sources, "key").where("doc_id > source"), "meeting-windows")
+    discard(windows)
     wanted = meeting.select("doc_id").union(sources.select("source")).distinct()
     tokens = keep(_tokens(docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])), "tokens")
+    discard(sources)
 
     def verify(batches):
         last = None                               # pairs of one source come together: sort it once
@@ -215,27 +245,35 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "source_doc_id", "first_word", "n_words"])
 
-    # Documents of each key that have not been sources yet, and windows that no passage covers yet.
-    later, waiting, found, block = meeting.select("key", "doc_id").distinct(), meeting.drop("source"), [], 1
+    def compare(pairs):
+        return keep(pairs.join(tokens, "doc_id")
+                    .join(tokens.select(F.col("doc_id").alias("source"), F.col("tokens").alias("source_tokens")), "source")
+                    .mapInArrow(verify, "doc_id long, source_doc_id long, first_word long, n_words long"), "found-passages")
+
+    def uncovered(windows, passages):
+        spans = passages.select(F.col("doc_id").alias("_id"), "first_word", (F.col("first_word") + F.col("n_words") - SHINGLE).alias("_last"))
+        return windows.join(spans.hint("merge"), (F.col("doc_id") == F.col("_id")) & F.col("at").between(F.col("first_word"), F.col("_last")), "left_anti")
+
+    found = [compare(meeting.groupBy("doc_id", "source").agg(F.collect_set("at").alias("anchors")))]
+    # Windows that no passage covers yet, and documents of their keys that have not been sources yet.
+    waiting = keep(_in_company(uncovered(meeting.drop("source"), found[0]), least), "waiting-windows")
+    later, old, block = meeting.select("key", "doc_id").distinct(), [meeting], 1
     while True:
-        pairs = meeting.groupBy("doc_id", "source").agg(F.collect_set("at").alias("anchors"))
-        found.append(keep(pairs.join(tokens, "doc_id")
-                          .join(tokens.select(F.col("doc_id").alias("source"), F.col("tokens").alias("source_tokens")), "source")
-                          .mapInArrow(verify, "doc_id long, source_doc_id long, first_word long, n_words long"), "found-passages"))
-        spans = found[-1].select(F.col("doc_id").alias("_id"), "first_word", (F.col("first_word") + F.col("n_words") - SHINGLE).alias("_last"))
-        waiting = keep(waiting.join(spans.hint("merge"), (F.col("doc_id") == F.col("_id")) & F.col("at").between(F.col("first_word"), F.col("_last")),
-                                    "left_anti"), "waiting-windows")
         last = waiting.groupBy("key").agg(F.max("doc_id").alias("last"))
         later = keep(later.join(last, "key").where("doc_id < last").drop("last"), "later-sources")
+        for table in old:
+            discard(table)
         if later.isEmpty():
+            for table in (tokens, waiting, later):
+                discard(table)
             return reduce(DataFrame.unionByName, found)
         block *= GROWTH
         rank = F.row_number().over(Window.partitionBy("key").orderBy("doc_id"))
         sources = keep(later.withColumn("rank", rank).where(F.col("rank") <= block).select("key", F.col("doc_id").alias("source")), "window-sources")
-        meeting = keep(waiting.join(sources, "key").where("doc_id > source"), "meeting-windows")
-        used = sources.groupBy("key").agg(F.max("source").alias("used"))
+        found.append(compare(_agreeing(waiting.join(sources, "key").where("doc_id > source"), least)))
+        used, old = sources.groupBy("key").agg(F.max("source").alias("used")), [sources, waiting, later]
         later = later.join(used, "key").where("doc_id > used").drop("used")
-        waiting = waiting.join(used, "key").where("doc_id > used").drop("used")
+        waiting = keep(_in_company(uncovered(waiting.join(used, "key").where("doc_id > used").drop("used"), found[-1]), least), "waiting-windows")
 
 
 def without_repeats(docs: DataFrame, least_words: int = 50, percent: int = 80) -> DataFrame:
