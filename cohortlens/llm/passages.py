@@ -281,15 +281,15 @@ def without_repeats(docs: DataFrame, least_words: int = 50, percent: int = 80) -
     ``text`` and ``n_chars``, if there is one, is counted again. The earliest document keeps each
     passage. Documents of which nothing is left go; those that were empty before stay."""
     found = keep(repeated_passages(docs, least_words, percent), "passages")
-    cuts = (found.groupBy(F.col("doc_id").alias("_id"))
-            .agg(F.collect_set(F.struct("first_word", "n_words")).alias("_cuts")))
-
     columns = docs.columns
+    free = "_" * (1 + max(map(len, columns)))     # longer than any name in the table
+    key, spans_of = f"{free}id", f"{free}cuts"
+    cuts = found.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("first_word", "n_words")).alias(spans_of))
 
     def cut(batches):
         for batch in batches:
             texts, stay = batch.column("text").to_pylist(), np.ones(batch.num_rows, bool)
-            for i, spans in enumerate(batch.column("_cuts").to_pylist()):
+            for i, spans in enumerate(batch.column(spans_of).to_pylist()):
                 if spans:
                     raw = np.frombuffer(texts[i].encode("utf-8"), np.uint8)
                     start, end, _ = word_spans(raw, np.array([0, len(raw)]))
@@ -301,7 +301,7 @@ def without_repeats(docs: DataFrame, least_words: int = 50, percent: int = 80) -
                     stay[i] = bool(texts[i].strip())
             rows = pa.RecordBatch.from_pydict({c: batch.column(c) for c in columns} | {"text": pa.array(texts, pa.string())})
             yield rows.filter(pa.array(stay))
-    out = docs.join(cuts, F.col("doc_id") == F.col("_id"), "left").drop("_id").mapInArrow(cut, docs.schema)
+    out = docs.join(cuts, F.col("doc_id") == F.col(key), "left").drop(key).mapInArrow(cut, docs.schema)
     if "n_chars" in columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(columns)

@@ -62,6 +62,23 @@ def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_columns_with_clashing_names(spark):
+    passage = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, passage, 7, "a", "b"), (2, passage + " more", 8, None, "c"), (3, None, None, "d", None)],
+                                 "doc_id long, text string, _id int, _cuts string, source string")
+    assert sorted(map(tuple, without_repeats(docs).collect())) == [
+        (1, passage, 7, "a", "b"), (2, "more", 8, None, "c"), (3, None, None, "d", None)]
+
+
+def test_a_common_phrase_is_no_passage(spark):
+    """Made-up documents with one phrase of 30 words, too short for a passage, amid text of their own."""
+    rng = random.Random(8)
+    words = lambda n: [f"u{rng.randrange(10 ** 9)}" for _ in range(n)]
+    phrase = words(30)
+    rows = [(i, " ".join(words(60) + phrase + words(60))) for i in range(100)]
+    assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).isEmpty()
+
+
 def test_copies_behind_other_versions(spark):
     """Made-up form letters: earlier documents hold versions of a passage that are too different."""
     rng = random.Random(5)
