@@ -16,19 +16,23 @@ from cohortlens.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` without those that a model fitted on the ``labels`` table of ``folder`` rejects."""
     return without_toxic(docs, read_corpus(spark, folder, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``."""
     dropped = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` without the passages of 50 words and more that an earlier document has nearly the same."""
     return without_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The pieces of ``docs``, in tokens, with their places in sequences of fixed length."""
     return pack_documents(docs)
 
 
