@@ -26,26 +26,34 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 def byte_level_encoder(path: str):
-    """A fast encoder for a byte-level BPE ``tokenizer.json``: the same vocabulary and merges,
-    run by tiktoken. Strings of special tokens count as ordinary text."""
+    """A function from a text to its ids by a byte-level BPE ``tokenizer.json``: the same vocabulary
+    and merges, run by tiktoken. A special token that a text spells out is one id."""
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        tokenizer = json.load(f)
+    vocabulary = tokenizer["model"]["vocab"]
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     # Printable bytes stand for themselves, the others for the characters from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()
-             if all(c in byte_of for c in token) and token != "<|endoftext|>"}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+             if all(c in byte_of for c in token) and token not in special}
+    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text):
+        if any(token in text for token in special):
+            return encoding.encode(text, allowed_special="all")
+        return encoding.encode_ordinary(text)
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` for every document: its token ids and
     ``end_id``, cut into pieces of ``capacity`` when longer, of which the first may be shorter."""
     def run(batches):
-        encode = byte_level_encoder(tokenizer).encode_ordinary
+        encode = byte_level_encoder(tokenizer)
         for batch in batches:
             ids_of, piece, start, length, crc = [], [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

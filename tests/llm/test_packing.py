@@ -23,7 +23,6 @@ def test_pieces_and_places(spark, rows):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     docs = spark.createDataFrame([(i, t, 7, 7) for i, t in rows], "doc_id long, text string, length int, piece int")
     got = pack_documents(docs).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
