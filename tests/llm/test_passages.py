@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from cohortlens.llm.passages import compact_windows, measure, repeated_passages, without_repeats
+from cohortlens.llm.passages import compact_windows, measure, repeated_passages, surroundings, without_repeats
 
 
 def made_up_documents():
@@ -106,3 +106,45 @@ def test_passages_that_stand_apart_in_the_source():
         for anchors in ([10], [n + 10], [10, n + 10]):
             got = sorted(measure(own, source, np.argsort(source, kind="stable"), anchors, 46, 80))
             assert got == [(0, n + 1), (n, 2 * n)]   # the token that both have belongs to both
+
+
+def test_few_rows_for_passages_with_many_versions(spark):
+    """Made-up letters of which each has its own edits: one is like many others, each in other places."""
+    rng = random.Random(4)
+    letter = [f"u{k}" for k in range(900)]
+    rows = []
+    for i in range(60):
+        own = list(letter)
+        for k in range(rng.randrange(90), 900, 90):
+            own[k] = f"edit{i}x{k}"
+        rows.append((i, " ".join(own)))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    by_doc = {}
+    for r in found:
+        by_doc.setdefault(r.doc_id, []).append((r.first_word, r.first_word + r.n_words))
+    assert len(by_doc) == 59
+    for spans in by_doc.values():                 # any two but neighbours are apart
+        spans.sort()
+        assert all(a[1] <= b[0] for a, b in zip(spans, spans[2:]))
+
+
+def test_surroundings_of_a_phrase_and_of_a_passage():
+    rng = np.random.default_rng(1)
+    phrase, passage = rng.integers(0, 2 ** 31, 26), rng.integers(0, 2 ** 31, 46)
+    passage[20:25] = 0
+    for shared, wanted in ((phrase, False), (passage, True)):
+        at = np.array([105])
+        a, b = (np.concatenate([rng.integers(0, 2 ** 31, 100), shared, rng.integers(0, 2 ** 31, 100)]).astype(np.int32) for _ in range(2))
+        if wanted:
+            b[120:125] = 1
+        (x, needed), (y, _) = surroundings(a, at, 46), surroundings(b, at, 46)
+        assert (int(np.bitwise_count((x & y).view(np.uint64)).sum()) >= needed[0]) == wanted
+
+
+def test_an_edit_near_the_end_of_a_short_passage():
+    source = np.random.default_rng(6).permutation(5000)[:200].astype(np.int32)
+    own = np.arange(6000, 6150, dtype=np.int32)
+    own[50:98] = source[80:128]
+    own[60:65] = 1                                # ten tokens before the edit, 33 after it
+    for anchor in (52, 70, 95):
+        assert measure(own, source, np.argsort(source, kind="stable"), [anchor], 46, 80) == [(50, 98)]
