@@ -15,7 +15,7 @@ from cohortlens.operators.versions import latest_versions
 from cohortlens.plans import sql_snippets as q
 from cohortlens.plans.refresh import REFRESH_LATEST_REPORTS_SQL
 from cohortlens.plans.storage import output_root
-from cohortlens.session import cut_lineage
+from cohortlens.session import write_once
 from cohortlens.sources.published import publish, read_published
 from cohortlens.sources.tables import REPORTS, SYMPTOMS, read_table
 
@@ -26,21 +26,22 @@ INDEX_SCHEMA = StructType([StructField("word", StringType()), StructField("VAERS
 
 
 def words_of(*texts):
-    """All words of the given columns: runs of letters and digits, in lower case."""
-    found = (F.regexp_extract_all(F.coalesce(null_if_missing(t), F.lit("")), F.lit(WORD), F.lit(0)) for t in texts)
-    return F.transform(F.concat(*found), F.lower)
+    """All words of the given columns: runs of letters and digits, as they are written."""
+    return F.regexp_extract_all(F.concat_ws(" ", *(null_if_missing(t) for t in texts)), F.lit(WORD), F.lit(0))
 
 
 def write_index(reports: DataFrame, root: str) -> DataFrame:
     """Index the texts of each report's latest version as a new version of the index."""
-    texts = cut_lineage(latest_versions(reports).select("VAERS_ID", words_of(*TEXTS).alias("words")).withColumn("length", F.size("words")))
-    n_reports, mean = texts.agg(F.count(F.lit(1)), F.avg("length")).first()
-    postings = cut_lineage(texts.select("VAERS_ID", "length", F.explode("words").alias("word"))
-                           .groupBy("VAERS_ID", "length", "word").agg(F.count(F.lit(1)).alias("f")))
-    known = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    # A report's words are counted where its latest version is found. NULL, once in each report, counts the reports.
+    words = latest_versions(reports).select("VAERS_ID", words_of(*TEXTS).alias("words"))
+    postings = write_once(words.select("VAERS_ID", F.size("words").alias("length"), F.explode(F.concat(F.array(F.lit(None).cast("string")), "words")).alias("word"))
+                          .groupBy("VAERS_ID", "length", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("f")), "postings")
+    known = write_once(postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("f").alias("total")), "words")
+    n_reports, total = known.agg(F.sum(F.when(F.col("word").isNull(), F.col("n"))), F.sum(F.when(F.col("word").isNotNull(), F.col("total")))).first()
+    n_reports, mean = n_reports or 0, (total or 0) / (n_reports or 1)
     rarity = F.log(1 + (n_reports - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    gain = rarity * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("length") / (mean or 1.0))
-    entries = postings.join(known, "word").select("word", "VAERS_ID", gain.alias("gain"))
+    gain = F.col("rarity") * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("length") / (mean or 1.0))
+    entries = postings.join(known.select("word", rarity.alias("rarity")), "word").select("word", "VAERS_ID", gain.alias("gain"))
     publish(entries.repartitionByRange("word", "VAERS_ID").sortWithinPartitions("word", "VAERS_ID"), root, INDEX, fmt="parquet")
     return read_index(reports.sparkSession, root)
 
@@ -52,7 +53,7 @@ def read_index(spark: SparkSession, root: str) -> DataFrame:
 def best_matches(index: DataFrame, searches: DataFrame, top: int = 10) -> DataFrame:
     """``search, rank, VAERS_ID, score``: for each text of the column ``search`` the ``top`` reports that
     match its words best. Scores that agree in six decimals are ordered by id."""
-    wanted = searches.select("search", F.explode(F.array_distinct(words_of("search"))).alias("word"))
+    wanted = searches.select("search", F.explode(words_of("search")).alias("word")).select("search", F.lower("word").alias("word")).distinct()
     scores = index.join(wanted, "word").groupBy("search", "VAERS_ID").agg(F.sum("gain").alias("score")).where("score > 0")
     order = Window.partitionBy("search").orderBy(F.round("score", 6).desc(), "VAERS_ID")
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("search", "rank", "VAERS_ID", "score")
