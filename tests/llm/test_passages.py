@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from cohortlens.llm.passages import compact_windows, measure, repeated_passages, surroundings, without_repeats
+from cohortlens.llm import passages
+from cohortlens.llm.passages import compact_windows, finer_keys, measure, repeated_passages, surroundings, without_repeats
 
 
 def made_up_documents():
@@ -148,3 +149,39 @@ def test_an_edit_near_the_end_of_a_short_passage():
     own[60:65] = 1                                # ten tokens before the edit, 33 after it
     for anchor in (52, 70, 95):
         assert measure(own, source, np.argsort(source, kind="stable"), [anchor], 46, 80) == [(50, 98)]
+
+
+def test_comparisons_grow_with_the_documents_and_not_their_pairs(spark, monkeypatch):
+    """Made-up versions of one letter, each with edits of its own in so many places that most pairs differ too much."""
+    rng = random.Random(9)
+    letter = [f"u{k}" for k in range(200)]
+    rows = []
+    for i in range(120):
+        own = list(letter)
+        for k in rng.sample(range(200), 8):
+            own[k] = f"edit{i}x{k}"
+        rows.append((i, " ".join(own)))
+    compared, keep = set(), passages.keep
+
+    def count(df, name):
+        kept = keep(df, name)
+        if {"doc_id", "source"} <= set(kept.columns):
+            compared.update(map(tuple, kept.select("doc_id", "source").distinct().collect()))
+        return kept
+    monkeypatch.setattr(passages, "keep", count)
+    repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 119 <= len(compared) <= 15 * 120       # of 7,140 pairs
+
+
+def test_texts_with_a_passage_in_common_share_a_finer_key():
+    rng = np.random.default_rng(2)
+    new = lambda n: rng.integers(-2 ** 31, 2 ** 31, n).astype(np.int32)
+    for _ in range(50):
+        passage = new(46)
+        found = []
+        for _ in range(2):
+            text = np.concatenate([new(rng.integers(0, 60)), passage, new(rng.integers(0, 60))])
+            at = compact_windows(text.astype(np.uint64), 8)
+            found.append(set(finer_keys(text, at[at + 13 <= len(text)], 46, 20)[0].tolist()))
+        assert found[0] & found[1]
+    assert not len(finer_keys(passage[:20], np.array([0, 3]), 46, 20)[0])
