@@ -52,3 +52,15 @@ def test_merge_of_front_coded_runs():
     assert [s for _, s, _ in merged] == sorted(s for run in runs for s in run)
     assert all(n == common(b, a, 0) for (_, a, _), (n, b, _) in zip(merged, merged[1:]))
     assert list(LoserTree([])) == []
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        files = [files.apply(i) for i in range(files.size())]
+        return {f.getName(): f.length() for f in files if f.getName().startswith("shuffle_") and f.getName().endswith(".data")}
+    docs = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
+    before = shuffled()
+    remove_repeats(docs)
+    left = {name: size for name, size in shuffled().items() if name not in before}
+    assert sum(left.values()) < 10_000            # a count of anchors may still be there, no texts
