@@ -2,7 +2,7 @@
 
 import random
 
-from cohortlens.llm.suffix_dedup import LoserTree, common, remove_repeats
+from cohortlens.llm.suffix_dedup import LoserTree, common, remove_repeats, repeated_ranges
 
 
 def brute_force(rows, length):
@@ -64,3 +64,9 @@ def test_finished_steps_leave_no_shuffle_files(spark):
     remove_repeats(docs)
     left = {name: size for name, size in shuffled().items() if name not in before}
     assert sum(left.values()) < 10_000            # a count of anchors may still be there, no texts
+
+
+def test_ranges_that_another_text_has(spark):
+    texts = [(1, "q" * 30 + "0123456789" * 6), (2, "0123456789" * 6 + "r" * 30), (3, "s" * 200)]
+    got = repeated_ranges(spark.createDataFrame(texts, "doc_id long, text string"), 48, elsewhere=True).collect()
+    assert {r.doc_id: (min(x.start for x in r.ranges), max(x.end for x in r.ranges)) for r in got} == {1: (30, 90), 2: (0, 60)}
