search_report_texts: count words report by report

Symptom: Indexing the report texts spills to disk as soon as a task gets many reports.
Evidence: The stage that counts words kept two hash tables with every word of every report of the task; over 0.10 GB of reports its largest task held 690 MB and the executors peaked at 2206 MB.
Fix: Sort and count the words inside each report's array, so a task holds one report's words at a time and needs no aggregation.
Effect: at 1 GB of input CPU 2316 -> 1871 s, shuffle 9.54 -> 9.41 GB, spill 8.67 -> 0.47 GB, read 4.39 -> 4.39 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 2592 -> 1678 MB; at 6 GB of input CPU 12944 -> 10187 s, shuffle 56.77 -> 56.61 GB, spill 57.41 -> 4.84 GB, read 26.31 -> 26.31 GB, longest task 218 -> 141 s, peak JVM execution memory of a task 3640 -> 3642 MB; with hot keys, at 1 GB of input CPU 2524 -> 1963 s, shuffle 9.54 -> 9.41 GB, spill 8.93 -> 0.47 GB, read 4.39 -> 4.39 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 2592 -> 1678 MB.

@@ -30,12 +30,25 @@ def words_of(*texts):
     return F.regexp_extract_all(F.concat_ws(" ", *(null_if_missing(t) for t in texts)), F.lit(WORD), F.lit(0))
 
 
+def word_counts(reports: DataFrame) -> DataFrame:
+    """``VAERS_ID, length, word, f``: how often each word of the array ``words`` occurs in it, in lower
+    case, and NULL once for each report.
+
+    Each array is sorted and counted by itself, so a task holds the words of one report at a time."""
+    in_order = F.sort_array(F.concat(F.array(F.lit(None).cast("string")), F.transform("words", F.lower)))
+    # Places, counted from 1, where the last of several equal words stands.
+    last = F.filter(F.sequence(F.lit(1), F.size("in_order")),
+                    lambda i: ~F.get("in_order", i).eqNullSafe(F.get("in_order", i - 1)) | (i == F.size("in_order")))
+    counted = F.transform("last", lambda at, k: F.struct(
+        F.get("in_order", at - 1).alias("word"), (at - F.coalesce(F.get("last", k - 1), F.lit(0))).cast("long").alias("f")))
+    return (reports.select("VAERS_ID", F.size("words").alias("length"), in_order.alias("in_order")).withColumn("last", last)
+            .select("VAERS_ID", "length", F.inline(counted)))
+
+
 def write_index(reports: DataFrame, root: str) -> DataFrame:
     """Index the texts of each report's latest version as a new version of the index."""
     # A report's words are counted where its latest version is found. NULL, once in each report, counts the reports.
-    words = latest_versions(reports).select("VAERS_ID", words_of(*TEXTS).alias("words"))
-    postings = write_once(words.select("VAERS_ID", F.size("words").alias("length"), F.explode(F.concat(F.array(F.lit(None).cast("string")), "words")).alias("word"))
-                          .groupBy("VAERS_ID", "length", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("f")), "postings")
+    postings = write_once(word_counts(latest_versions(reports).select("VAERS_ID", words_of(*TEXTS).alias("words"))), "postings")
     known = write_once(postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("f").alias("total")), "words")
     n_reports, total = known.agg(F.sum(F.when(F.col("word").isNull(), F.col("n"))), F.sum(F.when(F.col("word").isNotNull(), F.col("total")))).first()
     n_reports, mean = n_reports or 0, (total or 0) / (n_reports or 1)

@@ -1,11 +1,12 @@
 """Letter case, punctuation and word order make no difference to a search."""
 
 import math
+from collections import Counter
 
 import pytest
 
 from cohortlens.plans import text_search
-from cohortlens.plans.text_search import best_matches, read_index, write_index
+from cohortlens.plans.text_search import best_matches, read_index, word_counts, write_index
 from cohortlens.sources.schemas import REPORTS_SCHEMA
 
 
@@ -38,3 +39,12 @@ def test_words_are_counted_where_versions_are_found(spark, workdir):
     rarity = math.log(1 + (3 - 1 + 0.5) / (1 + 0.5))
     assert {(r.word, r.VAERS_ID): round(r.gain, 9) for r in index.collect()} == {
         ("asthma", 1): round(rarity * 2.2 * 2 / (2 + 0.3 + 0.9 * 2), 9), ("dust", 3): round(rarity * 2.2 / (1 + 0.3 + 0.9), 9)}
+
+
+def test_words_are_counted_report_by_report(spark):
+    """No table of words is held for a whole task. Reports without words, and ids that come twice, have rows of their own."""
+    reports = [(1, ["gout", "Gout", "ÉTÉ", "été", "a", "GOUT"]), (2, []), (3, ["ΟΔΟΣ", "x"]), (4, ["b"] * 1000 + ["B", "c"]), (5, ["z"]), (5, [])]
+    counts = word_counts(spark.createDataFrame(reports, "VAERS_ID long, words array<string>"))
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert Counter(map(tuple, counts.collect())) == Counter(
+        (i, len(words), word, n) for i, words in reports for word, n in [(None, 1), *Counter(w.lower() for w in words).items()])
