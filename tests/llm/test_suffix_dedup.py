@@ -2,7 +2,11 @@
 
 import random
 
-from cohortlens.llm.suffix_dedup import LoserTree, common, remove_repeats, repeated_ranges
+import numpy as np
+import pyarrow as pa
+
+from cohortlens.llm.suffix_dedup import PREFIX, LoserTree, anchors, common, remove_repeats, repeated_ranges
+from cohortlens.llm.words import prefix_hash, range_hash, utf8
 
 
 def brute_force(rows, length):
@@ -44,6 +48,19 @@ def test_equals_brute_force(spark):
     assert remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_each_string_has_the_anchor_of_smallest_hash():
+    texts = [None, "", *(t for _, t in made_up_rows()), "", "y" * 100, None]
+    data, offsets = utf8(pa.array(texts))
+    for length in (48, 100):
+        hashes = range_hash(prefix_hash(data), places := np.arange(len(data) - PREFIX + 1), places + PREFIX)
+        want = {s: (t, s + int(hashes[s:s + length - PREFIX + 1].argmin()))
+                for t, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())) for s in range(a, b - length + 1)}
+        found = list(zip(*(x.tolist() for x in anchors(data, offsets, length))))
+        assert {s: (t, place) for place, _, t, low, high in found for s in range(low, high + 1)} == want
+        assert sum(high - low + 1 for *_, low, high in found) == len(want) and all(key == hashes.view(np.int64)[place] for place, key, *_ in found)
+    assert [len(x) for x in anchors(data[:99], np.array([0, 99]), 100)] == [0] * 5
+
+
 def test_merge_of_front_coded_runs():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randrange(1, 12))) + b"\xff" for _ in range(rng.randrange(0, 60))) for _ in range(11)]
